@@ -80,7 +80,7 @@ def forward_fill(df: DataFrame, spec: PanelSpec, cols) -> DataFrame:
 def backward_fill(df: DataFrame, spec: PanelSpec, cols) -> DataFrame:
     """Fill remaining nulls from the next non-null value, by a forward fill in reverse time."""
     w = spec.window(descending=True).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns({c: F.coalesce(F.col(c), F.first(F.col(c), ignorenulls=True).over(w))
+    return df.withColumns({c: F.coalesce(F.col(c), F.last(F.col(c), ignorenulls=True).over(w))
                            for c in cols})
 
 

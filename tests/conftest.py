@@ -53,6 +53,16 @@ def duck(data_dir: str, sql: str):
     return con.execute(sql).df()
 
 
+def _plain(v):
+    """A comparable form of one value: missing markers become None, dates ISO text."""
+    import pandas as pd
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and v != v):
+        return None
+    if hasattr(v, "year"):
+        return str(v)[:10]
+    return v
+
+
 def assert_frames_match(spark_df, expected, key, tol: float = 1e-6):
     """Compare a Spark result with a pandas frame row by row after sorting on ``key``."""
     import numpy as np
@@ -77,7 +87,7 @@ def assert_frames_match(spark_df, expected, key, tol: float = 1e-6):
                 ya = np.array([np.nan if v is None else v for v in y], dtype=float)
                 assert xa.shape == ya.shape and (np.isclose(xa, ya, rtol=tol, atol=tol) | (np.isnan(xa) & np.isnan(ya))).all(), c
         else:
-            left = [None if (v is None or (isinstance(v, float) and np.isnan(v))) else str(v)[:10] if hasattr(v, "year") else v for v in a]
-            right = [None if (v is None or (isinstance(v, float) and np.isnan(v))) else str(v)[:10] if hasattr(v, "year") else v for v in b]
+            left = [_plain(v) for v in a]
+            right = [_plain(v) for v in b]
             mism = [i for i, (x, y) in enumerate(zip(left, right)) if x != y and not (x is not None and y is not None and str(x) == str(y))]
             assert not mism, (c, [(left[i], right[i]) for i in mism[:5]])
