@@ -98,6 +98,12 @@ def baseline_backtest(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF,
     return scores.select("method", "origins", "mae")
 
 
+def backtest_test_origins(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """The framed test origins the backtest scores: on or after ``cutoff``, all lags and
+    targets known."""
+    return test_origins(baseline_frame(load_panel(spark, data_dir)), cutoff)
+
+
 def baseline_mae_by_family(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Baseline accuracy per product family over the backtest's test origins."""
     test = test_origins(baseline_frame(load_panel(spark, data_dir)), cutoff)

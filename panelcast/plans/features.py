@@ -198,7 +198,8 @@ def fit_design(train: DataFrame, scaler: str = "standard", drop_first: bool | No
     rows = design_inputs(train)
     vocab = vocabularies(rows.select(*[F.col(f"_cat_{c}").alias(c) for c in CATEGORICAL]), CATEGORICAL)
     raw = raw_design_features(vocab, drop_first)
-    imputable = [f for f in raw if f[0] in _imputed_names()]
+    imputed = _imputed_names()
+    imputable = [f for f in raw if f[0] in imputed]
     fill = medians(rows, imputable, exact_medians)
     filled = [(n, fill_value(c, fill[n]) if n in fill else c) for n, c in raw]
     stats = moments(rows, filled) if scaler == "standard" else ranges(rows, filled)
@@ -208,7 +209,8 @@ def fit_design(train: DataFrame, scaler: str = "standard", drop_first: bool | No
 
 
 def _imputed_names() -> set[str]:
-    return {n for n, _ in numeric_features()} | {"average_sales_last_4_weeks"}
+    names = {f"{a}_{i + 1}" for a in LAG_ARRAYS for i in range(LAGS)}
+    return names | {"onpromotion", "cluster", "average_sales_last_4_weeks"}
 
 
 def design_columns(design: dict) -> list[tuple[str, F.Column]]:
