@@ -61,6 +61,8 @@ def periodogram(df: DataFrame, spec: PanelSpec, col: str, detrend_kind: str = "l
     to the population variance of its detrended values.
     """
     keys = list(spec.keys)
+    if {"k", "frequency", "power"} & set(keys):
+        raise ValueError("series keys may not be named k, frequency or power")
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.count(col).alias("_present")) \
               .where((F.col("_n") >= 2) & (F.col("_n") == F.col("_present"))).select(*keys)
     clean = df.join(stats, keys, "left_semi") if keys else df.where(F.col(col).isNotNull())
