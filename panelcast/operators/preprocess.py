@@ -80,29 +80,147 @@ def _ranked_medians(long: DataFrame, bounds: DataFrame, keys) -> DataFrame:
         .select(*keys, ((F.col("v1") + F.col("v2")) / 2).alias("median"))
 
 
-def medians(df: DataFrame, features, exact: bool = True) -> dict[str, float | None]:
-    """Fill values per feature name; features without present values map to None."""
-    table = exact_medians(df, features) if exact else approx_medians(df, features)
-    got = {r["feature"]: r["median"] for r in table.collect()}
-    return {n: got.get(n) for n, _ in features}
+def medians(df: DataFrame, features, exact: bool = True, accuracy: int = 10_000) -> dict[str, float | None]:
+    """Fill values per feature name; features without present values map to None.
+
+    Both forms start from one wide aggregation of approximate quantiles.  The exact form
+    then counts, per feature, the values below its bracket (one more wide aggregation) and
+    ranks only the values inside the bracket, so the long form it shuffles holds a few
+    values in ten thousand rather than every value of every feature.
+    """
+    names = [n for n, _ in features]
+    exprs = [c.cast("double") for _, c in features]
+    present = [F.when(~F.isnan(c), c) for c in exprs]
+    if not exact:
+        row = df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(f"m{i}") for i, c in enumerate(present)]).first()
+        return {n: row[f"m{i}"] for i, n in enumerate(names)}
+    eps = 2.0 / accuracy
+    probs = [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)]
+    row = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(present)],
+                 *[F.percentile_approx(c, probs, accuracy).alias(f"b{i}") for i, c in enumerate(present)]).first()
+    bounds = {n: (row[f"n{i}"], *(row[f"b{i}"] or (None, None))) for i, n in enumerate(names)}
+    live = [i for i, n in enumerate(names) if bounds[n][0]]
+    result = {n: None for n in names}
+    if not live:
+        return result
+    below_row = df.agg(*[F.count_if(present[i] < F.lit(bounds[names[i]][1])).alias(f"c{i}") for i in live]).first()
+    pending = {names[i]: (bounds[names[i]][0], below_row[f"c{i}"], bounds[names[i]][1], bounds[names[i]][2])
+               for i in live}
+    exprs_by_name = dict(zip(names, present))
+    for attempt in range(2):
+        found = _bracket_medians(df, exprs_by_name, pending)
+        result.update({n: v for n, v in found.items() if v is not None})
+        pending = {n: (cnt, 0, float("-inf"), float("inf")) for n, (cnt, _, _, _) in pending.items()
+                   if found.get(n) is None}
+        if not pending:
+            break
+    return result
+
+
+def _bracket_medians(df: DataFrame, exprs: dict, pending: dict) -> dict:
+    """Exact medians from the values inside each feature's [lo, hi] bracket.
+
+    ``pending`` maps a feature to (n, values below lo, lo, hi); a feature whose middle ranks
+    fall outside its bracket maps to None.
+    """
+    entries = F.array(*[F.struct(F.lit(n).alias("feature"), exprs[n].alias("value"),
+                                 F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"))
+                        for n, (_, _, lo, hi) in pending.items()])
+    kept = F.filter(entries, lambda e: e["value"].isNotNull() & (e["value"] >= e["lo"]) & (e["value"] <= e["hi"]))
+    inside = df.select(F.explode(kept).alias("e")) \
+               .groupBy(F.col("e.feature").alias("feature"), F.col("e.value").alias("value")) \
+               .agg(F.count(F.lit(1)).alias("c"))
+    meta = df.sparkSession.createDataFrame([(n, int(cnt), int(below)) for n, (cnt, below, _, _) in pending.items()],
+                                           "feature string, n long, below long")
+    from pyspark.sql import Window
+    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.join(F.broadcast(meta), "feature").withColumn("upto", F.col("below") + F.sum("c").over(w))
+    k1 = F.floor((F.col("n") - 1) / 2)
+    k2 = F.floor(F.col("n") / 2)
+    covers = lambda k: (F.col("upto") - F.col("c") <= k) & (k < F.col("upto"))
+    rows = ranked.groupBy("feature").agg(F.max(F.when(covers(k1), F.col("value"))).alias("v1"),
+                                         F.max(F.when(covers(k2), F.col("value"))).alias("v2")).collect()
+    got = {r["feature"]: (None if r["v1"] is None or r["v2"] is None else (r["v1"] + r["v2"]) / 2) for r in rows}
+    return {n: got.get(n) for n in pending}
+
+
+def summary(df: DataFrame, features) -> dict[str, dict]:
+    """Count, mean, population variance, least and greatest value of each feature.
+
+    One Arrow pass: every partition reduces its batches to per-feature (n, mean, M2, min,
+    max) with NumPy and emits one row; the driver merges one row per partition with the
+    pairwise update of Chan et al., which stays accurate for large means.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    names = [n for n, _ in features]
+    width = len(names)
+
+    def partial(batches):
+        n = np.zeros(width)
+        mean = np.zeros(width)
+        m2 = np.zeros(width)
+        lo = np.full(width, np.inf)
+        hi = np.full(width, -np.inf)
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = np.array([[np.nan if v is None else v for v in row] for row in pdf["_x"]], dtype="float64")
+            ok = ~np.isnan(x)
+            bn = ok.sum(0).astype("float64")
+            with np.errstate(invalid="ignore", divide="ignore"):
+                bmean = np.where(bn > 0, np.nansum(x, 0) / np.maximum(bn, 1), 0.0)
+                bm2 = np.nansum((x - bmean) ** 2, 0)
+                total = n + bn
+                delta = bmean - mean
+                mean = np.where(total > 0, mean + delta * bn / np.maximum(total, 1), 0.0)
+                m2 = m2 + bm2 + np.where(total > 0, delta ** 2 * n * bn / np.maximum(total, 1), 0.0)
+            lo = np.fmin(lo, np.where(ok.any(0), np.nanmin(np.where(ok, x, np.inf), 0), np.inf))
+            hi = np.fmax(hi, np.where(ok.any(0), np.nanmax(np.where(ok, x, -np.inf), 0), -np.inf))
+            n = total
+        yield pd.DataFrame({"n": [n.tolist()], "mean": [mean.tolist()], "m2": [m2.tolist()],
+                            "lo": [lo.tolist()], "hi": [hi.tolist()]})
+
+    arr = T.ArrayType(T.DoubleType())
+    schema = T.StructType([T.StructField(c, arr) for c in ["n", "mean", "m2", "lo", "hi"]])
+    packed = df.select(F.array(*[c.cast("double") for _, c in features]).alias("_x"))
+    parts = packed.mapInPandas(partial, schema).collect()
+    n = np.zeros(width)
+    mean = np.zeros(width)
+    m2 = np.zeros(width)
+    lo = np.full(width, np.inf)
+    hi = np.full(width, -np.inf)
+    for p in parts:
+        bn, bmean, bm2 = np.array(p["n"]), np.array(p["mean"]), np.array(p["m2"])
+        total = n + bn
+        delta = bmean - mean
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean = np.where(total > 0, mean + delta * bn / np.maximum(total, 1), 0.0)
+            m2 = m2 + bm2 + np.where(total > 0, delta ** 2 * n * bn / np.maximum(total, 1), 0.0)
+        lo = np.fmin(lo, np.array(p["lo"]))
+        hi = np.fmax(hi, np.array(p["hi"]))
+        n = total
+    out = {}
+    for i, name in enumerate(names):
+        if n[i] == 0:
+            out[name] = {"n": 0, "mean": None, "var": None, "min": None, "max": None}
+        else:
+            out[name] = {"n": int(n[i]), "mean": float(mean[i]), "var": float(max(m2[i] / n[i], 0.0)),
+                         "min": float(lo[i]), "max": float(hi[i])}
+    return out
 
 
 def moments(df: DataFrame, features) -> dict[str, tuple[float | None, float | None]]:
-    """Mean and population standard deviation of each feature, from one aggregation."""
-    aggs = []
-    for i, (_, c) in enumerate(features):
-        aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
-    return {n: (row[f"m{i}"], row[f"s{i}"]) for i, (n, _) in enumerate(features)}
+    """Mean and population standard deviation of each feature."""
+    import math
+    return {n: (s["mean"], None if s["var"] is None else math.sqrt(s["var"])) for n, s in summary(df, features).items()}
 
 
 def ranges(df: DataFrame, features) -> dict[str, tuple[float | None, float | None]]:
-    """Least and greatest value of each feature, from one aggregation."""
-    aggs = []
-    for i, (_, c) in enumerate(features):
-        aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
-    return {n: (row[f"lo{i}"], row[f"hi{i}"]) for i, (n, _) in enumerate(features)}
+    """Least and greatest value of each feature."""
+    return {n: (s["min"], s["max"]) for n, s in summary(df, features).items()}
 
 
 def vocabularies(df: DataFrame, cols) -> dict[str, list]:
