@@ -110,6 +110,22 @@ def baseline_mae_by_family(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CU
     return baseline_scores(test, by=["family"]).select("method", "family", "origins", "mae")
 
 
+def baseline_mae_by_step(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Error of every baseline at each forecast step over the backtest's test origins, to
+    show how accuracy decays with the horizon.  One aggregation computes all methods and
+    steps; the result is unpivoted to (method, step, origins, mae)."""
+    test = backtest_test_origins(spark, data_dir, cutoff)
+    sums = {}
+    for method, make in BASELINES.items():
+        p = make(HORIZON)
+        for h in range(1, HORIZON + 1):
+            sums[f"{method}|{h}"] = F.avg(F.abs(F.col(f"multi_step_{h}") - p[f"pred_{h}"]))
+    wide = test.agg(F.count(F.lit(1)).alias("origins"), *[e.alias(n) for n, e in sums.items()])
+    long = wide.unpivot(["origins"], list(sums), "_cell", "mae")
+    return long.select(F.split("_cell", "[|]")[0].alias("method"), F.split("_cell", "[|]")[1].cast("int").alias("step"),
+                       F.col("origins").cast("long"), F.col("mae").cast("double"))
+
+
 def aligned_forecasts(test: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """One row per method, origin and step with target date, actual and prediction."""
     entries = []
@@ -253,6 +269,12 @@ SELECT method, family, CAST(count(*) / 7 AS BIGINT) AS origins, CAST(avg(abs(act
 FROM aligned GROUP BY method, family
 """
 
+BASELINE_MAE_BY_STEP_SQL = _TEST_SQL + f""", aligned AS ({_aligned_sql()})
+SELECT method, step, CAST((SELECT count(*) FROM test) AS BIGINT) AS origins,
+       CAST(avg(abs(actual - prediction)) AS DOUBLE) AS mae
+FROM aligned GROUP BY method, step
+"""
+
 BASELINE_FORECAST_PATHS_SQL = _TEST_SQL + f"""
 SELECT * FROM ({_aligned_sql()}) WHERE method = 'seasonal_average_4w'
 """
