@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.joins import bounded_broadcast
 from panelcast.operators.quality import (
-    approx_distinct, duplicate_count, gap_histogram, key_coverage, null_profile as null_counts,
+    duplicate_count, gap_histogram, key_coverage, null_profile as null_counts,
     series_balance, table_summary as summarize,
 )
 from panelcast.operators.repair import densify
@@ -67,20 +67,33 @@ def store_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                    for t in STORE_TABLES])
 
 
-def approx_key_coverage(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimates of distinct stores and series per table; exact when small."""
-    frames = []
+def approx_key_coverage(spark: SparkSession, data_dir: str, rsd: float = 0.005,
+                        exact_below: int = 1000) -> DataFrame:
+    """HyperLogLog estimates of distinct stores and series per table, from one pass each.
+
+    An estimate below ``exact_below`` is replaced by the exact count, which is cheap there
+    because so few distinct values exist (partial aggregation keeps them few per task).
+    """
+    rows = []
     for t in STORE_TABLES:
         df = read_input(spark, data_dir, t)
-        stores = approx_distinct(df, ["store_nbr"], rsd).select(F.col("n").alias("approx_stores"))
-        if "family" in df.columns:
-            series = approx_distinct(df, ["store_nbr", "family"], rsd).select(F.col("n").alias("approx_series"))
-        else:
-            series = spark.range(1).select(F.lit(None).cast("long").alias("approx_series"))
-        frames.append(stores.crossJoin(series).select(
-            F.lit(t).alias("table_name"), F.col("approx_stores").cast("long"),
-            F.col("approx_series").cast("long")))
-    return _union(frames)
+        has_family = "family" in df.columns
+        series = F.when(F.col("store_nbr").isNotNull() & F.col("family").isNotNull(),
+                        F.struct("store_nbr", "family")) if has_family else None
+        aggs = [F.approx_count_distinct("store_nbr", rsd).alias("stores")]
+        if has_family:
+            aggs.append(F.approx_count_distinct(series, rsd).alias("series"))
+        est = df.agg(*aggs).first()
+        stores, pairs = est["stores"], est["series"] if has_family else None
+        small = [F.count_distinct("store_nbr").alias("stores")] if stores < exact_below else []
+        if has_family and pairs < exact_below:
+            small.append(F.count_distinct(series).alias("series"))
+        if small:
+            exact = df.agg(*small).first().asDict()
+            stores = exact.get("stores", stores)
+            pairs = exact.get("series", pairs)
+        rows.append((t, int(stores), None if pairs is None else int(pairs)))
+    return spark.createDataFrame(rows, "table_name string, approx_stores bigint, approx_series bigint")
 
 
 def date_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
