@@ -29,13 +29,13 @@ def _long(df: DataFrame, features: list[tuple[str, Column]], by=()) -> DataFrame
     return df.select(*by, F.inline(entries)).where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def approx_medians(df: DataFrame, features, by=(), accuracy: int = 10_000) -> DataFrame:
+def approx_medians(df: DataFrame, features, by=(), accuracy: int = 2_000) -> DataFrame:
     """(by..., feature, median): a present value within rank error n / accuracy of the middle."""
     return _long(df, features, by).groupBy(*by, "feature") \
         .agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
 
 
-def exact_medians(df: DataFrame, features, by=(), accuracy: int = 10_000) -> DataFrame:
+def exact_medians(df: DataFrame, features, by=(), accuracy: int = 1_000) -> DataFrame:
     """(by..., feature, median): the exact median of the non-null values of each feature.
 
     A global ``median`` buffers every distinct value of a group in one task.  Instead an
@@ -80,68 +80,107 @@ def _ranked_medians(long: DataFrame, bounds: DataFrame, keys) -> DataFrame:
         .select(*keys, ((F.col("v1") + F.col("v2")) / 2).alias("median"))
 
 
-def medians(df: DataFrame, features, exact: bool = True, accuracy: int = 10_000) -> dict[str, float | None]:
+def approx_quantiles(df: DataFrame, exprs: dict, probs: dict, accuracy: int = 1_000,
+                     chunk: int = 16) -> dict:
+    """``percentile_approx`` of each named expression at its own probabilities.
+
+    Features are aggregated ``chunk`` at a time: each quantile summary holds about
+    ``accuracy`` entries per task, so bounding the summaries per job bounds task memory
+    however many features there are.
+    """
+    names = list(exprs)
+    out = {}
+    for i in range(0, len(names), chunk):
+        part = names[i:i + chunk]
+        row = df.agg(*[F.percentile_approx(exprs[n], probs[n], accuracy).alias(f"q{j}")
+                       for j, n in enumerate(part)]).first()
+        out.update({n: row[f"q{j}"] for j, n in enumerate(part)})
+    return out
+
+
+def medians(df: DataFrame, features, exact: bool = True, accuracy: int = 1_000,
+            collect_limit: int = 20_000) -> dict[str, float | None]:
     """Fill values per feature name; features without present values map to None.
 
-    Both forms start from one wide aggregation of approximate quantiles.  The exact form
-    then counts, per feature, the values below its bracket (one more wide aggregation) and
-    ranks only the values inside the bracket, so the long form it shuffles holds a few
-    values in ten thousand rather than every value of every feature.
+    The approximate form is one quantile summary per feature (rank error at most
+    n / accuracy).  The exact form narrows a bracket [lo, hi] around the middle ranks:
+    each round counts the values below and inside it and, while too many values are
+    inside, replaces it by approximate quantiles of the inside values alone, which shrinks
+    it by about ``accuracy / 4``.  Once at most ``collect_limit`` values are inside, their
+    distinct values and counts are fetched and the middle ranks are read off exactly.  No
+    task ever ranks a whole column.
     """
     names = [n for n, _ in features]
-    exprs = [c.cast("double") for _, c in features]
-    present = [F.when(~F.isnan(c), c) for c in exprs]
+    present = {n: F.when(~F.isnan(c.cast("double")), c.cast("double")) for n, c in features}
     if not exact:
-        row = df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(f"m{i}") for i, c in enumerate(present)]).first()
-        return {n: row[f"m{i}"] for i, n in enumerate(names)}
-    eps = 2.0 / accuracy
-    probs = [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)]
-    row = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(present)],
-                 *[F.percentile_approx(c, probs, accuracy).alias(f"b{i}") for i, c in enumerate(present)]).first()
-    bounds = {n: (row[f"n{i}"], *(row[f"b{i}"] or (None, None))) for i, n in enumerate(names)}
-    live = [i for i, n in enumerate(names) if bounds[n][0]]
+        got = approx_quantiles(df, present, {n: 0.5 for n in names}, max(accuracy, 2_000))
+        return {n: got[n] for n in names}
+    counts = df.agg(*[F.count(present[n]).alias(f"n{i}") for i, n in enumerate(names)]).first()
+    state = {n: {"n": counts[f"n{i}"], "lo": float("-inf"), "hi": float("inf"), "below": 0, "inside": counts[f"n{i}"]}
+             for i, n in enumerate(names) if counts[f"n{i}"]}
     result = {n: None for n in names}
-    if not live:
-        return result
-    below_row = df.agg(*[F.count_if(present[i] < F.lit(bounds[names[i]][1])).alias(f"c{i}") for i in live]).first()
-    pending = {names[i]: (bounds[names[i]][0], below_row[f"c{i}"], bounds[names[i]][1], bounds[names[i]][2])
-               for i in live}
-    exprs_by_name = dict(zip(names, present))
-    for attempt in range(2):
-        found = _bracket_medians(df, exprs_by_name, pending)
-        result.update({n: v for n, v in found.items() if v is not None})
-        pending = {n: (cnt, 0, float("-inf"), float("inf")) for n, (cnt, _, _, _) in pending.items()
-                   if found.get(n) is None}
-        if not pending:
+    eps = 2.0 / accuracy
+    for _ in range(64):
+        if not state:
+            break
+        for n in [n for n, st in state.items() if st["lo"] == st["hi"]]:
+            result[n] = state.pop(n)["lo"]
+        # Few values inside, or a round that failed to halve them (the inside values are
+        # then mostly ties, so their distinct values are few): read the middle off directly.
+        small = {n: st for n, st in state.items()
+                 if st["inside"] <= collect_limit or st.get("prev", float("inf")) <= 2 * st["inside"]}
+        if small:
+            result.update(_select_inside(df, present, small))
+            for n in small:
+                state.pop(n)
+        if not state:
             break
+        probs = {}
+        for n, st in state.items():
+            k_lo = (st["n"] - 1) // 2 - st["below"]
+            k_hi = st["n"] // 2 - st["below"]
+            probs[n] = [max(0.0, k_lo / st["inside"] - eps), min(1.0, (k_hi + 1) / st["inside"] + eps)]
+        inside = {n: F.when((present[n] >= F.lit(st["lo"])) & (present[n] <= F.lit(st["hi"])), present[n])
+                  for n, st in state.items()}
+        bounds = approx_quantiles(df, inside, probs, accuracy)
+        for n, (lo, hi) in bounds.items():
+            state[n]["lo"], state[n]["hi"] = float(lo), float(hi)
+        row = df.agg(*[c for i, n in enumerate(state) for c in (
+            F.count_if(present[n] < F.lit(state[n]["lo"])).alias(f"b{i}"),
+            F.count_if((present[n] >= F.lit(state[n]["lo"])) & (present[n] <= F.lit(state[n]["hi"]))).alias(f"i{i}"))]).first()
+        for i, n in enumerate(list(state)):
+            st = state[n]
+            st["prev"] = st["inside"]
+            st["below"], st["inside"] = row[f"b{i}"], row[f"i{i}"]
+            if not (st["below"] <= (st["n"] - 1) // 2 and st["n"] // 2 < st["below"] + st["inside"]):
+                st.update(lo=float("-inf"), hi=float("inf"), below=0, inside=st["n"], prev=float("inf"))
     return result
 
 
-def _bracket_medians(df: DataFrame, exprs: dict, pending: dict) -> dict:
-    """Exact medians from the values inside each feature's [lo, hi] bracket.
-
-    ``pending`` maps a feature to (n, values below lo, lo, hi); a feature whose middle ranks
-    fall outside its bracket maps to None.
-    """
-    entries = F.array(*[F.struct(F.lit(n).alias("feature"), exprs[n].alias("value"),
-                                 F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"))
-                        for n, (_, _, lo, hi) in pending.items()])
+def _select_inside(df: DataFrame, present: dict, pending: dict) -> dict:
+    """Exact medians of features whose bracket holds few values: distinct values inside
+    the bracket and their counts are fetched, then the middle ranks are read off."""
+    entries = F.array(*[F.struct(F.lit(n).alias("feature"), present[n].alias("value"),
+                                 F.lit(st["lo"]).alias("lo"), F.lit(st["hi"]).alias("hi"))
+                        for n, st in pending.items()])
     kept = F.filter(entries, lambda e: e["value"].isNotNull() & (e["value"] >= e["lo"]) & (e["value"] <= e["hi"]))
-    inside = df.select(F.explode(kept).alias("e")) \
-               .groupBy(F.col("e.feature").alias("feature"), F.col("e.value").alias("value")) \
-               .agg(F.count(F.lit(1)).alias("c"))
-    meta = df.sparkSession.createDataFrame([(n, int(cnt), int(below)) for n, (cnt, below, _, _) in pending.items()],
-                                           "feature string, n long, below long")
-    from pyspark.sql import Window
-    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.join(F.broadcast(meta), "feature").withColumn("upto", F.col("below") + F.sum("c").over(w))
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.floor(F.col("n") / 2)
-    covers = lambda k: (F.col("upto") - F.col("c") <= k) & (k < F.col("upto"))
-    rows = ranked.groupBy("feature").agg(F.max(F.when(covers(k1), F.col("value"))).alias("v1"),
-                                         F.max(F.when(covers(k2), F.col("value"))).alias("v2")).collect()
-    got = {r["feature"]: (None if r["v1"] is None or r["v2"] is None else (r["v1"] + r["v2"]) / 2) for r in rows}
-    return {n: got.get(n) for n in pending}
+    rows = df.select(F.explode(kept).alias("e")) \
+             .groupBy(F.col("e.feature").alias("feature"), F.col("e.value").alias("value")) \
+             .agg(F.count(F.lit(1)).alias("c")).collect()
+    values = {n: [] for n in pending}
+    for r in rows:
+        values[r["feature"]].append((r["value"], r["c"]))
+    out = {}
+    for n, st in pending.items():
+        ranks = [(st["n"] - 1) // 2, st["n"] // 2]
+        found = []
+        seen = st["below"]
+        for v, c in sorted(values[n]):
+            while len(found) < 2 and ranks[len(found)] < seen + c:
+                found.append(v)
+            seen += c
+        out[n] = (found[0] + found[1]) / 2 if len(found) == 2 else None
+    return out
 
 
 def summary(df: DataFrame, features) -> dict[str, dict]:

@@ -177,3 +177,17 @@ def test_folds_respect_time(spark):
         train = [r.date for r in folds if r.fold == f and r.role == "train"]
         valid = [r.date for r in folds if r.fold == f and r.role == "validate"]
         assert len(valid) == 2 and max(train) < min(valid)
+
+
+def test_bracketed_medians_with_ties_and_many_values(spark):
+    from panelcast.operators.preprocess import medians
+    rng = np.random.default_rng(11)
+    a = np.round(rng.normal(100, 30, size=4000), 1)
+    b = np.where(rng.random(4000) < 0.7, 0.0, rng.normal(5, 1, size=4000))  # mostly tied zeros
+    c = rng.integers(0, 5, size=4000).astype(float)
+    rows = [(float(x), float(y), float(z)) for x, y, z in zip(a, b, c)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(4)
+    feats = [(n, F.col(n)) for n in "abc"]
+    got = medians(df, feats, exact=True, accuracy=100, collect_limit=50)
+    for n, ref in zip("abc", (a, b, c)):
+        assert got[n] == pytest.approx(float(np.median(ref)))
