@@ -20,7 +20,7 @@ from panelcast.operators.repair import (
 from panelcast.plans.common import CURRENT_SALES_SQL, PANEL_CTES, load_panel
 from panelcast.plans.quality import validation_report
 from panelcast.session import checkpoint_root, job_folder
-from panelcast.sources import SnapshotTable, read_input, write_table
+from panelcast.sources import SnapshotTable, read_input
 from panelcast.spec import SALES
 
 KEYS = ["store_nbr", "family", "date"]
@@ -90,19 +90,23 @@ def prepare_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``validation_report``, ``sales``, ``oil``, ``holidays`` and ``transactions``
     below ``output_dir`` (default: a ``prepared`` folder below the checkpoint root).  Each
-    output is overwritten on a rerun, never appended to.
+    output is a ``SnapshotTable``: a rerun commits a new snapshot that replaces the previous
+    one for readers, never appends to it, and deletes nothing.
     """
     out = (output_dir or f"{checkpoint_root(spark)}/panelcast/prepared").rstrip("/")
     raw = {n: read_input(spark, data_dir, n) for n in
            ["store_sales", "store_info", "oil_prices", "holiday_events", "store_transactions"]}
-    write_table(validation_report(spark, data_dir, ("balanced",) if require_balanced else ()),
-                f"{out}/validation_report")
+
+    def commit(df: DataFrame, name: str) -> None:
+        SnapshotTable(spark, f"{out}/{name}").write(df)
+
+    commit(validation_report(spark, data_dir, ("balanced",) if require_balanced else ()), "validation_report")
     panel = sales_panel(raw["store_sales"], SALES)
-    write_table(panel.sortWithinPartitions(*KEYS), f"{out}/sales")
-    write_table(daily_fill(raw["oil_prices"], "date", ["dcoilwtico"]), f"{out}/oil")
-    write_table(dedupe_holidays(raw["holiday_events"]), f"{out}/holidays")
-    write_table(raw["store_transactions"].distinct(), f"{out}/transactions")
-    return spark.read.parquet(f"{out}/sales")
+    commit(panel.sortWithinPartitions(*KEYS), "sales")
+    commit(daily_fill(raw["oil_prices"], "date", ["dcoilwtico"]), "oil")
+    commit(dedupe_holidays(raw["holiday_events"]), "holidays")
+    commit(raw["store_transactions"].distinct(), "transactions")
+    return SnapshotTable(spark, f"{out}/sales").read()
 
 
 def merge_batch(table: SnapshotTable, batch: DataFrame, key=tuple(KEYS)) -> DataFrame:

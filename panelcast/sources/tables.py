@@ -38,8 +38,11 @@ def read_inputs(spark: SparkSession, data_dir: str, names=None) -> dict[str, Dat
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Write ``df`` to a folder that this job owns, replacing an earlier run's output."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write ``df`` to a new folder; an existing folder is never replaced or deleted.
+
+    Outputs that a rerun must replace are kept as ``SnapshotTable``s instead.
+    """
+    writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     if partition_by:
