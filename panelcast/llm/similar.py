@@ -18,7 +18,7 @@ from panelcast.llm.shingles import MINHASHES, minhashes, shingle_set
 from panelcast.llm.tables import kept, small_side
 
 # Buckets up to this size are compared exhaustively; larger ones are split further.
-LARGEST_BUCKET = 512
+LARGEST_BUCKET = 2048
 DEEPEST_SPLIT = 12
 # Pairs whose sketches agree less than this are not looked at: four standard errors of a
 # 128-hash estimate below the threshold.
@@ -136,7 +136,7 @@ def likely_pairs(members: DataFrame, sketched: DataFrame, threshold: float, root
             table = pa.Table.from_batches(rest)
             bucket = table["bucket"].to_numpy()
             whole = int(np.searchsorted(bucket, bucket[-1])) if len(bucket) else 0
-            if whole > 8 * LARGEST_BUCKET:
+            if whole > 2 * LARGEST_BUCKET:
                 yield _compared(table.slice(0, whole), alike, every)
                 rest = table.slice(whole).to_batches()
         if rest and (table := pa.Table.from_batches(rest)).num_rows:
