@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.tables import kept, read_corpus
 
+RANGE_SHIFT = 50  # leaves 8192 ranges of a 63-bit place
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -33,7 +34,7 @@ def plan(rows: DataFrame, weights: DataFrame, budget: float = 1.5, most_epochs:
     Every document is taken ``whole`` times; those placed before ``cut`` once more, and
     those at the cut by the fraction ``part``, so that each source meets its target.
     ``place`` is a seeded hash.  The cut is found in two steps, through sums over its
-    leading 16 bits and then inside one such range, so a source of any size stays spread.
+    leading 13 bits and then inside one such range, so a source of any size stays spread.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sizes = kept(sizes.join(weights.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named"))).drop("named"), "sources")
@@ -52,10 +53,10 @@ def plan(rows: DataFrame, weights: DataFrame, budget: float = 1.5, most_epochs:
         return sums.withColumn("first", F.min(key).over(by_source)).where(F.col("first") == F.col(key)).drop("first")
 
     named = wanted.select(F.col("source").alias("named"), "more")
-    ranges = rows.groupBy("source", F.shiftright("place", 48).alias("range")).agg(F.sum("size").alias("size"))
+    ranges = rows.groupBy("source", F.shiftright("place", RANGE_SHIFT).alias("range")).agg(F.sum("size").alias("size"))
     ranges = reached(ranges.join(named, F.col("source").eqNullSafe(F.col("named"))).drop("named"), "range")
     ranges = kept(ranges.select(F.col("source").alias("named"), "range", (F.col("more") - F.col("before")).alias("more")), "ranges")
-    inside = F.col("source").eqNullSafe(F.col("named")) & (F.shiftright("place", 48) == F.col("range"))
+    inside = F.col("source").eqNullSafe(F.col("named")) & (F.shiftright("place", RANGE_SHIFT) == F.col("range"))
     places = rows.join(ranges, inside).groupBy("source", "place").agg(F.sum("size").alias("size"), F.first("more").alias("more"))
     cuts = reached(places, "place").select(F.col("source").alias("named"), F.col("place").alias("cut"),
                                            ((F.col("more") - F.col("before")) / F.col("size")).alias("part"))
