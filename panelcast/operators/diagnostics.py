@@ -94,7 +94,8 @@ def autocovariances(df: DataFrame, spec: PanelSpec, col: str, max_lag: int = 28)
     """
     keys = list(spec.keys)
     w_all = spec.series() if keys else _all()
-    centred = df.select(*keys, spec.time, (F.col(col) - F.avg(col).over(w_all)).alias("_d"),
+    constant = F.min(col).over(w_all) == F.max(col).over(w_all)  # its mean may be off by rounding
+    centred = df.select(*keys, spec.time, F.when(constant, 0.0).otherwise(F.col(col) - F.avg(col).over(w_all)).alias("_d"),
                         F.count(F.lit(1)).over(w_all).alias("_n"), F.count(col).over(w_all).alias("_present"))
     centred = centred.where(F.col("_n") == F.col("_present"))
     w = spec.window()

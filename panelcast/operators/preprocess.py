@@ -9,7 +9,9 @@ stages store as parameters, so a fitted design is saved with its model.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import bounded_broadcast
@@ -62,7 +64,6 @@ def exact_medians(df: DataFrame, features, by=(), accuracy: int = 1_000) -> Data
 
 def _ranked_medians(long: DataFrame, bounds: DataFrame, keys) -> DataFrame:
     """Medians from the values inside each group's [lo, hi]; null where they miss the middle."""
-    from pyspark.sql import Window
     joined = long.join(bounded_broadcast(bounds), keys)
     below = joined.where(F.col("value") < F.col("lo")).groupBy(*keys).agg(F.count(F.lit(1)).alias("below"))
     inside = joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))) \
@@ -98,89 +99,71 @@ def approx_quantiles(df: DataFrame, exprs: dict, probs: dict, accuracy: int = 1_
     return out
 
 
-def medians(df: DataFrame, features, exact: bool = True, accuracy: int = 1_000,
-            collect_limit: int = 20_000) -> dict[str, float | None]:
+def medians(df: DataFrame, features, exact: bool = True, accuracy: int = 2_000) -> dict[str, float | None]:
     """Fill values per feature name; features without present values map to None.
 
     The approximate form is one quantile summary per feature (rank error at most
-    n / accuracy).  The exact form narrows a bracket [lo, hi] around the middle ranks:
-    each round counts the values below and inside it and, while too many values are
-    inside, replaces it by approximate quantiles of the inside values alone, which shrinks
-    it by about ``accuracy / 4``.  Once at most ``collect_limit`` values are inside, their
-    distinct values and counts are fetched and the middle ranks are read off exactly.  No
-    task ever ranks a whole column.
+    n / accuracy).  The exact form finds the two middle values by their bits: doubles become
+    64-bit integers of the same order, each pass counts the next 16 bits of the values that
+    share the leading bits found so far, and four passes fix a value whatever its column holds.
     """
     names = [n for n, _ in features]
-    present = {n: F.when(~F.isnan(c.cast("double")), c.cast("double")) for n, c in features}
     if not exact:
-        got = approx_quantiles(df, present, {n: 0.5 for n in names}, max(accuracy, 2_000))
-        return {n: got[n] for n in names}
-    counts = df.agg(*[F.count(present[n]).alias(f"n{i}") for i, n in enumerate(names)]).first()
-    state = {n: {"n": counts[f"n{i}"], "lo": float("-inf"), "hi": float("inf"), "below": 0, "inside": counts[f"n{i}"]}
-             for i, n in enumerate(names) if counts[f"n{i}"]}
-    result = {n: None for n in names}
-    eps = 2.0 / accuracy
-    for _ in range(64):
-        if not state:
-            break
-        for n in [n for n, st in state.items() if st["lo"] == st["hi"]]:
-            result[n] = state.pop(n)["lo"]
-        # Few values inside, or a round that failed to halve them (the inside values are
-        # then mostly ties, so their distinct values are few): read the middle off directly.
-        small = {n: st for n, st in state.items()
-                 if st["inside"] <= collect_limit or st.get("prev", float("inf")) <= 2 * st["inside"]}
-        if small:
-            result.update(_select_inside(df, present, small))
-            for n in small:
-                state.pop(n)
-        if not state:
+        present = {n: F.when(~F.isnan(c.cast("double")), c.cast("double")) for n, c in features}
+        return approx_quantiles(df, present, {n: 0.5 for n in names}, accuracy)
+    packed = df.select(F.array(*[c.cast("double") for _, c in features]).alias("_x"))
+    found: dict[tuple[int, int], tuple[int, int | None]] = {(i, m): (0, None) for i in range(len(names)) for m in (0, 1)}
+    for step in range(4):
+        counts = packed.mapInArrow(_bit_counter(found, 48 - 16 * step), "feature int, middle int, bucket int, n long")
+        counts = counts.groupBy("feature", "middle", "bucket").agg(F.sum("n").alias("n"))
+        if step == 0:
+            size = F.sum("n").over(Window.partitionBy("feature", "middle"))
+            counts = counts.withColumn("rank", F.floor((size - 1 + F.col("middle")) / 2))
+        else:
+            ranks = F.create_map(*[F.lit(x) for (i, m), (_, rank) in found.items() for x in (2 * i + m, rank)])
+            counts = counts.withColumn("rank", ranks[F.col("feature") * 2 + F.col("middle")])
+        upto = F.sum("n").over(Window.partitionBy("feature", "middle").orderBy("bucket"))
+        counts = counts.withColumn("before", upto - F.col("n")).where((F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("before") + F.col("n")))
+        found = {(r["feature"], r["middle"]): ((found[r["feature"], r["middle"]][0] << 16) | r["bucket"], r["rank"] - r["before"])
+                 for r in counts.collect()}  # two rows per feature
+        if not found:
             break
-        probs = {}
-        for n, st in state.items():
-            k_lo = (st["n"] - 1) // 2 - st["below"]
-            k_hi = st["n"] // 2 - st["below"]
-            probs[n] = [max(0.0, k_lo / st["inside"] - eps), min(1.0, (k_hi + 1) / st["inside"] + eps)]
-        inside = {n: F.when((present[n] >= F.lit(st["lo"])) & (present[n] <= F.lit(st["hi"])), present[n])
-                  for n, st in state.items()}
-        bounds = approx_quantiles(df, inside, probs, accuracy)
-        for n, (lo, hi) in bounds.items():
-            state[n]["lo"], state[n]["hi"] = float(lo), float(hi)
-        row = df.agg(*[c for i, n in enumerate(state) for c in (
-            F.count_if(present[n] < F.lit(state[n]["lo"])).alias(f"b{i}"),
-            F.count_if((present[n] >= F.lit(state[n]["lo"])) & (present[n] <= F.lit(state[n]["hi"]))).alias(f"i{i}"))]).first()
-        for i, n in enumerate(list(state)):
-            st = state[n]
-            st["prev"] = st["inside"]
-            st["below"], st["inside"] = row[f"b{i}"], row[f"i{i}"]
-            if not (st["below"] <= (st["n"] - 1) // 2 and st["n"] // 2 < st["below"] + st["inside"]):
-                st.update(lo=float("-inf"), hi=float("inf"), below=0, inside=st["n"], prev=float("inf"))
-    return result
-
-
-def _select_inside(df: DataFrame, present: dict, pending: dict) -> dict:
-    """Exact medians of features whose bracket holds few values: distinct values inside
-    the bracket and their counts are fetched, then the middle ranks are read off."""
-    entries = F.array(*[F.struct(F.lit(n).alias("feature"), present[n].alias("value"),
-                                 F.lit(st["lo"]).alias("lo"), F.lit(st["hi"]).alias("hi"))
-                        for n, st in pending.items()])
-    kept = F.filter(entries, lambda e: e["value"].isNotNull() & (e["value"] >= e["lo"]) & (e["value"] <= e["hi"]))
-    rows = df.select(F.explode(kept).alias("e")) \
-             .groupBy(F.col("e.feature").alias("feature"), F.col("e.value").alias("value")) \
-             .agg(F.count(F.lit(1)).alias("c")).collect()
-    values = {n: [] for n in pending}
-    for r in rows:
-        values[r["feature"]].append((r["value"], r["c"]))
-    out = {}
-    for n, st in pending.items():
-        ranks = [(st["n"] - 1) // 2, st["n"] // 2]
-        found = []
-        seen = st["below"]
-        for v, c in sorted(values[n]):
-            while len(found) < 2 and ranks[len(found)] < seen + c:
-                found.append(v)
-            seen += c
-        out[n] = (found[0] + found[1]) / 2 if len(found) == 2 else None
-    return out
+    values = {key: _from_ordered_bits(bits) for key, (bits, _) in found.items()}
+    return {n: (values[i, 0] + values[i, 1]) / 2 if (i, 0) in values else None for i, n in enumerate(names)}
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """The rows of a batch's only column, arrays of equal length, as a float matrix; null is NaN."""
+    return batch.column(0).flatten().to_numpy(zero_copy_only=False).astype("float64").reshape(batch.num_rows, -1)
+
+
+def _from_ordered_bits(bits: int) -> float:
+    bits = bits ^ (1 << 63) if bits >> 63 else bits ^ (2**64 - 1)
+    return float(np.array([bits], np.uint64).view("float64")[0])
+
+
+def _bit_counter(found: dict, shift: int):
+    """Counts, per feature and middle rank, the 16 bits above ``shift`` of the values whose
+    higher bits are those in ``found``."""
+    def count(batches):
+        totals = {key: np.zeros(2**16, np.int64) for key in found}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = _matrix(batch) + 0.0  # -0.0 counts as 0.0
+            bits = x.view(np.uint64)
+            ordered = np.where(bits >> np.uint64(63) == 1, ~bits, bits | np.uint64(1 << 63))
+            for (i, m), (prefix, _) in found.items():
+                column = ordered[~np.isnan(x[:, i]), i]
+                if shift < 48:
+                    column = column[column >> np.uint64(shift + 16) == np.uint64(prefix)]
+                totals[i, m] += np.bincount(((column >> np.uint64(shift)) & np.uint64(0xFFFF)).astype(np.int64), minlength=2**16)
+        for (i, m), total in totals.items():
+            used = np.flatnonzero(total)
+            if len(used):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), i, np.int32)), pa.array(np.full(len(used), m, np.int32)),
+                                                  pa.array(used.astype(np.int32)), pa.array(total[used])], ["feature", "middle", "bucket", "n"])
+    return count
 
 
 def summary(df: DataFrame, features) -> dict[str, dict]:
@@ -190,10 +173,6 @@ def summary(df: DataFrame, features) -> dict[str, dict]:
     max) with NumPy and emits one row; the driver merges one row per partition with the
     pairwise update of Chan et al., which stays accurate for large means.
     """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql import types as T
-
     names = [n for n, _ in features]
     width = len(names)
 
@@ -203,10 +182,10 @@ def summary(df: DataFrame, features) -> dict[str, dict]:
         m2 = np.zeros(width)
         lo = np.full(width, np.inf)
         hi = np.full(width, -np.inf)
-        for pdf in batches:
-            if not len(pdf):
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            x = np.array([[np.nan if v is None else v for v in row] for row in pdf["_x"]], dtype="float64")
+            x = _matrix(batch)
             ok = ~np.isnan(x)
             bn = ok.sum(0).astype("float64")
             with np.errstate(invalid="ignore", divide="ignore"):
@@ -219,13 +198,11 @@ def summary(df: DataFrame, features) -> dict[str, dict]:
             lo = np.fmin(lo, np.where(ok.any(0), np.nanmin(np.where(ok, x, np.inf), 0), np.inf))
             hi = np.fmax(hi, np.where(ok.any(0), np.nanmax(np.where(ok, x, -np.inf), 0), -np.inf))
             n = total
-        yield pd.DataFrame({"n": [n.tolist()], "mean": [mean.tolist()], "m2": [m2.tolist()],
-                            "lo": [lo.tolist()], "hi": [hi.tolist()]})
+        yield pa.RecordBatch.from_arrays([pa.array([part.astype("float64")]) for part in (n, mean, m2, lo, hi)], ["n", "mean", "m2", "lo", "hi"])
 
-    arr = T.ArrayType(T.DoubleType())
-    schema = T.StructType([T.StructField(c, arr) for c in ["n", "mean", "m2", "lo", "hi"]])
+    schema = ", ".join(f"{part} array<double>" for part in ("n", "mean", "m2", "lo", "hi"))
     packed = df.select(F.array(*[c.cast("double") for _, c in features]).alias("_x"))
-    parts = packed.mapInPandas(partial, schema).collect()
+    parts = packed.mapInArrow(partial, schema).collect()
     n = np.zeros(width)
     mean = np.zeros(width)
     m2 = np.zeros(width)
@@ -245,6 +222,8 @@ def summary(df: DataFrame, features) -> dict[str, dict]:
     for i, name in enumerate(names):
         if n[i] == 0:
             out[name] = {"n": 0, "mean": None, "var": None, "min": None, "max": None}
+        elif lo[i] == hi[i]:  # constant: free of rounding
+            out[name] = {"n": int(n[i]), "mean": float(lo[i]), "var": 0.0, "min": float(lo[i]), "max": float(hi[i])}
         else:
             out[name] = {"n": int(n[i]), "mean": float(mean[i]), "var": float(max(m2[i] / n[i], 0.0)),
                          "min": float(lo[i]), "max": float(hi[i])}

@@ -188,6 +188,6 @@ def test_bracketed_medians_with_ties_and_many_values(spark):
     rows = [(float(x), float(y), float(z)) for x, y, z in zip(a, b, c)]
     df = spark.createDataFrame(rows, "a double, b double, c double").repartition(4)
     feats = [(n, F.col(n)) for n in "abc"]
-    got = medians(df, feats, exact=True, accuracy=100, collect_limit=50)
+    got = medians(df, feats, exact=True)
     for n, ref in zip("abc", (a, b, c)):
         assert got[n] == pytest.approx(float(np.median(ref)))
