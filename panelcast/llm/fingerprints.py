@@ -1,9 +1,10 @@
 """Text fingerprints that show how two versions differ: invertible Bloom lookup sketches.
 
-A sketch holds, for each of 24 cells, the number and the XOR of the paragraph digests that
-fall into it.  Subtracting two sketches leaves only the paragraphs that differ; a cell left
-with one of them reveals it, which frees others, until none is left.  If that fails, the
-digests are dealt into 16 parts, each with a sketch of its own.
+A sketch holds, for each cell, the number and the XOR of the paragraph digests that fall into
+it; empty cells are left out.  Subtracting two sketches leaves only the paragraphs that
+differ; a cell left with one of them reveals it, which frees others, until none is left.  If
+that fails, it is tried again with sketches of 16 times as many cells.  As empty cells take no
+room, comparisons start at a size that settles most pairs at once.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from panelcast.llm.spans import let
 
 TABLES, PLACES = 3, 8  # a digest falls into one cell of each table
-CELLS = TABLES * PLACES
-ROUNDS, RETRIES, PARTS = 8, 6, 16
+GROWTH = 16
+LEVELS = range(2, 5)  # sketches to compare by; the last has room for over a million differences
+ROUNDS = 20
 PARAGRAPH = r"\n+|(?<=[.!?])\x20"
 
 
@@ -25,102 +27,70 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _xor(items: Column, field: str) -> Column:
-    return F.aggregate(items, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x[field]))
+def _entries(keys: Column, n: int, level: int) -> Column:
+    """Each digest in its cell of every table, counted ``n`` times."""
+    places = PLACES * GROWTH**level
 
+    def in_tables(key: Column) -> Column:
+        return let(F.xxhash64(key, F.lit(level)), lambda check: F.array(*[F.struct(
+            (F.shiftrightunsigned(check, 21 * table).bitwiseAND(F.lit(places - 1)) + places * table).alias("at"),
+            F.lit(n).alias("n"), key.alias("key"), check.alias("check")) for table in range(TABLES)]))
+    return F.flatten(F.transform(keys, in_tables))
 
-def _sum(items: Column, field: str) -> Column:
-    return F.aggregate(items, F.lit(0), lambda a, x: a + x[field])
 
+def _cells(entries: Column) -> Column:
+    """The entries added up by cell, without cells that come to nothing."""
+    def added(own: Column) -> Column:
+        rest = F.slice(own, 2, F.size(own))
+        return F.when(F.size(own) == 1, own[0]).otherwise(F.aggregate(rest, own[0], lambda a, x: F.struct(
+            a["at"].alias("at"), (a["n"] + x["n"]).alias("n"), a["key"].bitwiseXOR(x["key"]).alias("key"), a["check"].bitwiseXOR(x["check"]).alias("check"))))
 
-def _cells_of(check: Column) -> Column:
-    """Bits of the cells into which a digest with this check hash falls."""
-    one = lambda table: F.call_function("shiftleft", F.lit(1), F.shiftright(check, 3 * table).bitwiseAND(F.lit(PLACES - 1)).cast("int") + PLACES * table)
-    return one(0).bitwiseOR(one(1)).bitwiseOR(one(2))
-
-
-def _cell(n: Column, key: Column, check: Column) -> Column:
-    return F.struct(n.cast("int").alias("n"), key.alias("key"), check.alias("check"))
-
-
-def _combined(cells: Column, items: Column) -> Column:
-    """The cells without the items (n, key, check, at) that fall into them."""
-    def less(cell: Column, i: Column) -> Column:
-        own = F.filter(items, lambda x: F.call_function("getbit", x["at"], i) == 1)
-        return let(own, lambda o: F.when(F.size(o) == 0, cell).otherwise(_cell(
-            cell["n"] - _sum(o, "n"), cell["key"].bitwiseXOR(_xor(o, "key")), cell["check"].bitwiseXOR(_xor(o, "check")))))
-    return F.transform(cells, less)
-
-
-def _items(keys: Column, n: int, level: int) -> Column:
-    def item(key: Column) -> Column:
-        return let(F.xxhash64(key, F.lit(level)), lambda check: F.struct(
-            F.lit(n).alias("n"), key.alias("key"), check.alias("check"), _cells_of(check).alias("at")))
-    return F.transform(keys, item)
-
-
-def _empty() -> Column:
-    zero = F.lit(0).cast("long")
-    return F.array_repeat(_cell(F.lit(0), zero, zero), CELLS)
+    def by_cell(ordered: Column) -> Column:
+        numbers = F.transform(ordered, lambda x, i: F.when((i == 0) | (F.get(ordered, i - 1)["at"] != x["at"]), i))
+        return let(F.array_compact(numbers), lambda starts: F.transform(starts, lambda start, j: added(
+            F.slice(ordered, start + 1, F.coalesce(F.get(starts, j + 1), F.size(ordered)) - start))))
+    return F.filter(let(F.sort_array(entries), by_cell), lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0))
 
 
 def fingerprint(keys: Column) -> Column:
-    """The sketch of a set of digests as text: their number, then each cell."""
-    cells = _combined(_empty(), _items(keys, -1, 0))
-    return F.concat_ws(",", F.size(keys).cast("string"), F.transform(cells, lambda c: F.concat_ws(":", c["n"].cast("string"), F.hex(c["key"]), F.hex(c["check"]))))
+    """The smallest sketch of a set of digests as text: their number, then each cell."""
+    return F.concat_ws(",", F.size(keys).cast("string"), F.transform(_cells(_entries(keys, 1, 0)), lambda c: F.concat_ws(
+        ":", c["at"].cast("string"), c["n"].cast("string"), F.hex(c["key"]), F.hex(c["check"]))))
 
 
 def _peeled(cells: Column, level: int) -> Column:
     """(cells, first, second): what is left after peeling, and how many digests were only in
     the first and only in the second set."""
+    def alone(left: Column, n: int) -> Column:
+        found = F.filter(left, lambda c: (c["n"] == n) & (F.xxhash64(c["key"], F.lit(level)) == c["check"]))
+        return F.array_distinct(F.transform(found, lambda c: c["key"]))
+
+    def unknown(left: Column, f: Column) -> Column:
+        """The XOR of the first table's check hashes without those found: 0 if none is left."""
+        own = F.aggregate(left, F.lit(0).cast("long"), lambda a, c: F.when(c["at"] < PLACES * GROWTH**level, a.bitwiseXOR(c["check"])).otherwise(a))
+        return F.aggregate(F.concat(f["first"], f["second"]), own, lambda a, key: a.bitwiseXOR(F.xxhash64(key, F.lit(level))))
+
     def step(state: Column, _: Column) -> Column:
-        alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"], F.lit(level)) == c["check"]))
-        alone = F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"), _cells_of(c["check"]).alias("at"))))
-        return let(alone, lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
-            _combined(state["cells"], found).alias("cells"),
-            (state["first"] + F.size(F.filter(found, lambda x: x["n"] == 1))).alias("first"),
-            (state["second"] + F.size(F.filter(found, lambda x: x["n"] == -1))).alias("second"))))
+        found = F.struct(alone(state["cells"], 1).alias("first"), alone(state["cells"], -1).alias("second"))
+        return let(found, lambda f: F.when(F.size(f["first"]) + F.size(f["second"]) == 0, state).otherwise(F.struct(
+            F.when(unknown(state["cells"], f) == 0, F.slice(state["cells"], 1, 0)).otherwise(
+                _cells(F.concat(state["cells"], _entries(f["first"], -1, level), _entries(f["second"], 1, level)))).alias("cells"),
+            (state["first"] + F.size(f["first"])).alias("first"), (state["second"] + F.size(f["second"])).alias("second"))))
 
     start = F.struct(cells.alias("cells"), F.lit(0).alias("first"), F.lit(0).alias("second"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step)
 
 
-def _tried(pair: Column, level: int) -> Column:
-    """The pair of digest sets with what peeling their sketches' difference finds."""
-    cells = _combined(_combined(_empty(), _items(pair["a"], -1, level)), _items(pair["b"], 1, level))
-    return let(_peeled(cells, level), lambda left: F.struct(
-        left["first"].alias("first"), left["second"].alias("second"), pair["a"].alias("a"), pair["b"].alias("b"),
-        F.forall(left["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0) & (c["check"] == 0)).alias("done")))
-
-
-def _dealt(pair: Column, level: int) -> Column:
-    """The pair's digests in PARTS pairs of smaller sets."""
-    def own(keys: Column, part: Column) -> Column:
-        return F.filter(keys, lambda k: F.shiftright(F.xxhash64(k, F.lit(level)), 40).bitwiseAND(F.lit(PARTS - 1)) == part)
-    return F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.struct(own(pair["a"], part).alias("a"), own(pair["b"], part).alias("b")))
-
-
 def with_likeness(df: DataFrame, a: str, b: str, name: str) -> DataFrame:
     """Adds the share of the digests of either column that are in both, 1 if both are empty.
 
-    It follows from the difference of their sketches.  Sets whose difference can't be peeled
-    are tried again in PARTS smaller pairs, up to RETRIES times; each retry has cells for
-    16 times as many differences as the last.
+    It follows from the difference of their sketches, which grow until it can be peeled.
     """
-    todo, found = f"{name} todo", f"{name} found"
-    df = df.withColumns({todo: F.array(F.struct(F.col(a).alias("a"), F.col(b).alias("b"))), found: F.struct(F.lit(0).alias("first"), F.lit(0).alias("second"))})
-    for level in range(RETRIES):
-        df = df.withColumn(todo, _each(F.col(todo), level))
-        done = F.filter(todo, lambda r: r["done"])
-        df = df.withColumn(found, F.struct((F.col(found)["first"] + _sum(done, "first")).alias("first"), (F.col(found)["second"] + _sum(done, "second")).alias("second")))
-        df = df.withColumn(todo, _again(F.col(todo), level))
+    found = f"{name} found"
+    for level in LEVELS:
+        difference = _cells(F.concat(_entries(F.col(a), 1, level), _entries(F.col(b), -1, level)))
+        tried = let(_peeled(difference, level), lambda left: F.struct(
+            left["first"].alias("first"), left["second"].alias("second"), (F.size(left["cells"]) == 0).alias("done")))
+        df = df.withColumn(found, tried if level == LEVELS[0] else F.when(F.col(found)["done"], F.col(found)).otherwise(tried))
     share = (F.size(a) - F.col(found)["first"]) / (F.size(a) + F.col(found)["second"])
-    return df.withColumn(name, F.when(F.size(a) + F.size(b) == 0, F.lit(1.0)).otherwise(share)).drop(todo, found)
-
-
-def _each(pairs: Column, level: int) -> Column:
-    return F.transform(pairs, lambda pair: _tried(pair, level))
-
-
-def _again(results: Column, level: int) -> Column:
-    return F.flatten(F.transform(F.filter(results, lambda r: ~r["done"]), lambda r: _dealt(r, level)))
+    return df.withColumn(name, F.when(F.size(a) + F.size(b) == 0, F.lit(1.0)).otherwise(share)).drop(found)
