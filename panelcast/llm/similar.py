@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,8 +91,10 @@ def small_buckets(sketched: DataFrame) -> DataFrame:
     return small.union(_with_sizes(_dealt(members.where(F.col("size") > LARGEST_BUCKET))))
 
 
-def _compared(table: pa.Table, alike: float, every: bool) -> pa.RecordBatch:
-    """Pairs of one or more whole buckets, sorted by bucket, whose sketches are alike."""
+def _alike(table: pa.Table, alike: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row numbers (a, b) of members of one bucket, a before b, whose roots differ and whose
+    sketches agree in a share of at least ``alike``, with that share.  ``table`` holds whole
+    buckets, sorted; each part of the result has a ``b`` once at most."""
     bucket = table["bucket"].to_numpy()
     codes = table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
     sizes = table["n_shingles"].to_numpy()
@@ -99,8 +102,6 @@ def _compared(table: pa.Table, alike: float, every: bool) -> pa.RecordBatch:
     starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
     lengths = np.diff(np.append(starts, len(bucket)))
     left = np.repeat(starts + lengths, lengths) - np.arange(len(bucket))  # rows to the bucket's end
-    best, partner = np.zeros(len(bucket)), np.full(len(bucket), -1)
-    pairs: list[tuple[np.ndarray, np.ndarray]] = []
     for step in range(1, int(lengths.max(initial=0))):
         a = np.flatnonzero(left > step)
         b = a + step
@@ -109,27 +110,32 @@ def _compared(table: pa.Table, alike: float, every: bool) -> pa.RecordBatch:
         for at in range(0, len(a), 65_536):
             x, y = a[at:at + 65_536], b[at:at + 65_536]
             same = (sketch[x] == sketch[y]).mean(axis=1)
-            if every:
-                pairs.append((x[same >= alike], y[same >= alike]))
-            else:
-                better = (same >= alike) & (same > best[y])
-                best[y[better]], partner[y[better]] = same[better], x[better]
-    if not every:
-        pairs.append((partner[partner >= 0], np.flatnonzero(partner >= 0)))
-    a, b = (np.concatenate([p[k] for p in pairs] or [np.empty(0, np.int64)]) for k in (0, 1))
-    item = table["item"].combine_chunks()
-    return pa.RecordBatch.from_arrays([item.take(pa.array(a)), item.take(pa.array(b))], ["a", "b"])
+            yield x[same >= alike], y[same >= alike], same[same >= alike]
 
 
-def likely_pairs(members: DataFrame, sketched: DataFrame, threshold: float, roots: DataFrame | None) -> DataFrame:
-    """Pairs (a, b) worth confirming, a < b.
+def _nearest(table: pa.Table, alike: float) -> pa.RecordBatch:
+    """Each item with the most similar one before it in its bucket."""
+    best, partner = np.zeros(table.num_rows), np.full(table.num_rows, -1)
+    for a, b, same in _alike(table, alike):
+        better = same > best[b]
+        best[b[better]], partner[b[better]] = same[better], a[better]
+    found, item = np.flatnonzero(partner >= 0), table["item"].combine_chunks()
+    return pa.RecordBatch.from_arrays([item.take(pa.array(partner[found])), item.take(pa.array(found))], ["a", "b"])
+
+
+def _unsettled(table: pa.Table, alike: float) -> list[pa.RecordBatch]:
+    """The members of each bucket that resemble one of another root."""
+    found = np.zeros(table.num_rows, bool)
+    for a, b, _ in _alike(table, alike):
+        found[a] = found[b] = True
+    return table.select(["bucket", "item", "root"]).filter(pa.array(found)).to_batches()
 
-    Without ``roots``: each item's most similar smaller item in each bucket, enough to
-    connect most groups.  With them (node, root): all pairs between different roots.
-    """
-    alike, every = threshold - MARGIN, roots is not None
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _over_buckets(members: DataFrame, sketched: DataFrame, roots: DataFrame | None, look: Callable[[pa.Table], list[pa.RecordBatch]],
+                  schema: str) -> DataFrame:
+    """``look`` applied to whole buckets, whose rows have bucket, item, root, n_shingles and
+    sketch.  Items missing in ``roots`` (node, root) are their own root."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
         for batch in batches:
             rest.append(batch)
@@ -137,10 +143,10 @@ def likely_pairs(members: DataFrame, sketched: DataFrame, threshold: float, root
             bucket = table["bucket"].to_numpy()
             whole = int(np.searchsorted(bucket, bucket[-1])) if len(bucket) else 0
             if whole > 2 * LARGEST_BUCKET:
-                yield _compared(table.slice(0, whole), alike, every)
+                yield from look(table.slice(0, whole))
                 rest = table.slice(whole).to_batches()
         if rest and (table := pa.Table.from_batches(rest)).num_rows:
-            yield _compared(table, alike, every)
+            yield from look(table)
 
     rows = members.join(sketched.select("item", "n_shingles", "sketch"), "item")
     if roots is None:
@@ -148,23 +154,24 @@ def likely_pairs(members: DataFrame, sketched: DataFrame, threshold: float, root
     else:
         rows = rows.join(roots.select(F.col("node").alias("item"), "root"), "item", "left").withColumn("root", F.coalesce("root", "item"))
     rows = rows.select("bucket", "item", "root", "n_shingles", "sketch").repartition("bucket").sortWithinPartitions("bucket", "item")
-    return rows.mapInArrow(compare, "a string, b string").distinct()
+    return rows.mapInArrow(run, schema)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float, words: int = 5) -> DataFrame:
-    """The ``pairs`` whose full sets of word runs reach the similarity ``threshold``.
-
-    ``texts`` (item, text) is read once more, for the items in pairs only.
-    """
+def sets_of(items: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(item, shingles): the full sets of word runs of ``items`` (item), read from ``texts``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text.as_py(), words).astype(np.int64) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("item"), pa.array(found, pa.list_(pa.int64()))], ["item", "shingles"])
 
-    items = kept(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "candidates")
-    wanted = (texts.join(small_side(items, 64), "item", "left_semi").groupBy("item").agg(F.first("text").alias("text"))
-              .mapInArrow(sets, "item string, shingles array<long>"))
-    wanted = kept(wanted, "sets")
+    items = kept(items.distinct(), "candidates")
+    found = texts.join(small_side(items, 64), "item", "left_semi").groupBy("item").agg(F.first("text").alias("text"))
+    return kept(found.mapInArrow(sets, "item string, shingles array<long>"), "sets")
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float, words: int = 5) -> DataFrame:
+    """The ``pairs`` whose full sets of word runs reach the similarity ``threshold``."""
+    wanted = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("item")), texts, words)
     both = (pairs.join(wanted.select(F.col("item").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(wanted.select(F.col("item").alias("b"), F.col("shingles").alias("of_b")), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -173,18 +180,55 @@ def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float, words: int =
     return both.where(100 * F.col("shared") >= round(100 * threshold) * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def joined_roots(table: pa.Table, threshold: float) -> pa.Table:
+    """Links (a, b) that join the roots of one bucket's items (item, root, shingles) wherever
+    two sets reach ``threshold``: at most one link fewer than there are roots.
+
+    Of two items with different roots, one is outside the commonest root, so only those are
+    compared with the others.
+    """
+    table = table.take(pa.array(np.argsort(pc.list_value_length(table["shingles"]).to_numpy(), kind="stable")))
+    sets = table["shingles"].combine_chunks()
+    sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    numbers = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    present = np.zeros(len(numbers), np.int64)
+    roots = table["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    percent, links = round(100 * threshold), []
+    for x in np.flatnonzero(roots != np.bincount(roots).argmax()):
+        # sorted by size, the sets large and small enough to reach the threshold are neighbours
+        low, high = np.searchsorted(100 * sizes, percent * sizes[x]), np.searchsorted(percent * sizes, 100 * sizes[x], "right")
+        if (roots[low:high] == roots[x]).all():
+            continue
+        own = numbers[starts[x]:ends[x]]
+        present[own] = 1
+        shared = np.add.reduceat(present[numbers[starts[low]:ends[high - 1]]], starts[low:high] - starts[low])
+        present[own] = 0
+        for y in low + np.flatnonzero(100 * shared >= percent * (sizes[x] + sizes[low:high] - shared)):
+            if roots[y] != roots[x]:
+                links.append((x, y))
+                roots[roots == roots[y]] = roots[x]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    item = table["item"].combine_chunks()
+    return pa.table({"a": item.take(pa.array(a)), "b": item.take(pa.array(b))})
+
+
 def groups(texts: DataFrame, sketched: DataFrame, threshold: float = 0.75, words: int = 5) -> DataFrame:
     """(node, root) of every item linked to another; root is the least item of its group.
 
-    The likeliest pairs are confirmed first.  Then only pairs between the groups that these
-    form are left to confirm, so a large group never needs all its pairs.
+    Each item's likeliest partner in each bucket is confirmed first, which connects most
+    groups.  Then the members of a bucket that resemble one of another group are compared
+    there on their full sets.  So a group never needs all its pairs as rows.
     """
-    members = small_buckets(sketched)
-    first = kept(likely_pairs(members, sketched, threshold, None), "pairs")
-    links = kept(confirmed(first, texts, threshold, words), "links")
+    members, alike = small_buckets(sketched), threshold - MARGIN
+    pairs = _over_buckets(members, sketched, None, lambda table: [_nearest(table, alike)], "a string, b string")
+    links = kept(confirmed(kept(pairs.distinct(), "pairs"), texts, threshold, words), "links")
     stars = components(links)
-    rest = kept(likely_pairs(members, sketched, threshold, stars).join(first, ["a", "b"], "left_anti"), "pairs")
-    more = kept(confirmed(rest, texts, threshold, words), "links")
+    rest = _over_buckets(members, sketched, stars, lambda table: _unsettled(table, alike), "bucket long, item string, root string")
+    rest = kept(rest, "unsettled")
+    rest = rest.join(sets_of(rest.select("item"), texts, words), "item").select("bucket", "item", "root", "shingles")
+    more = kept(rest.groupBy("bucket").applyInArrow(lambda table: joined_roots(table, threshold), "a string, b string"), "links")
     if more.isEmpty():
         return stars
     return components(stars.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))

@@ -10,10 +10,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm import contamination, credentials, fingerprints, mixing, near_copies, passages, personal_data, quality, site_lines, tokens
+from panelcast.llm import (contamination, credentials, fingerprints, mixing, near_copies, passages, personal_data, quality, similar,
+                           site_lines, tokens)
 
 SCHEMA = "doc_id long, text string, source string, lang string, mix string, bucket long"
 WORDS = [a + b for a in "ba ce di fo gu ha je ki lo mu".split() for b in "n r st l m x".split()]
@@ -62,6 +64,34 @@ def test_near_copies_match_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: find(i) for i in texts}
 
 
+def _classes(n, links):
+    """Which of ``n`` numbers are connected, as the least number of each one's class."""
+    least = list(range(n))
+    for _ in range(n):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
+def test_roots_of_a_bucket_join_like_all_its_pairs():
+    rng = np.random.default_rng(0)
+    for _ in range(100):
+        n = int(rng.integers(2, 30))
+        base = rng.integers(0, 60, 30)
+        changed = [np.where(rng.random(30) < rng.choice([0.05, 0.1, 0.2]), rng.integers(0, 200, 30), base) for _ in range(n)]
+        sets = [set(c[:rng.integers(20, 31)].tolist()) for c in changed]
+        roots = rng.integers(0, n, n).tolist()
+        table = pa.table({"item": list(map(str, range(n))), "root": list(map(str, roots)),
+                          "shingles": pa.array([sorted(s) for s in sets], pa.list_(pa.int64()))})
+        found = similar.joined_roots(table, 0.75)
+        found = [(int(a), int(b)) for a, b in zip(found["a"].to_pylist(), found["b"].to_pylist())]
+        every = [(a, b) for a in range(n) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+        same_root = [(a, b) for a in range(n) for b in range(a) if roots[a] == roots[b]]
+        assert {(max(p), min(p)) for p in found} <= set(every)
+        assert len(found) < len(set(roots))
+        assert _classes(n, found + same_root) == _classes(n, every + same_root)
+
+
 def test_near_copies_of_odd_rows(spark):
     rows = near_copies.near_copies(corpus(spark, odd_rows())).collect()
     assert len(rows) == 11
