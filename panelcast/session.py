@@ -42,12 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs keep intermediate tables, streaming checkpoints and default outputs below it, so
     they survive executor loss and are visible from every node.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
