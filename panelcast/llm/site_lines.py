@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.tables import kept, read_corpus, small_side
 
-UNSEEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
+UNSEEN = r"(?is)<(?:(script|style)\b.*?</\1\s*>|!--.*?-->)"
 BLOCKS = r"(?i)</?(?:p|br|div|li|ul|ol|h[1-6]|tr|td|table|nav|article|section|header|footer|title|head|body)\b[^>]*>"
 
 
 def page_lines(html: Column) -> Column:
     """The visible lines of a page: block tags end a line, other tags vanish."""
-    text = F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), UNSEEN, ""), BLOCKS, "\n")
-    text = F.regexp_replace(text, "<[^>]*>", "")
-    return F.filter(F.transform(F.split(text, r"\s*\n\s*"), lambda line: F.trim(line)), lambda line: line != "")
+    text = F.regexp_replace(F.coalesce(html, F.lit("")), UNSEEN, "")
+    text = F.regexp_replace(F.regexp_replace(text, BLOCKS, "\n"), "<[^>]*+>", "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\x0b"))), lambda line: line != "")
 
 
 def without_site_lines(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
