@@ -121,6 +121,17 @@ def test_repeated_passages(spark):
     assert found == {(1, len(prose(1, 10)) + 1, False, 1), (2, 0, True, 1)}
 
 
+def test_passages_repeat_inside_long_lines_and_over_wrapped_ones(spark):
+    shared = prose(52, 50)
+    words = shared.split()
+    wrapped = "\n".join(" ".join(words[k:k + 9]) for k in range(0, 50, 9))
+    texts = {1: f"é {prose(1, 200)} {shared} {prose(2, 200)}", 2: f"{prose(3, 30)}\n{wrapped}\n{prose(4, 30)}", 3: f"{prose(5, 90)} {' '.join(words[:49])} end"}
+    found = passages.repeated_passages(corpus(spark, [(i, t, "a") for i, t in texts.items()])).collect()
+    assert {(r["doc_id"], texts[r["doc_id"]][r["start"]:r["end"]], r["occurrences"], r["removed"]) for r in found} == {
+        (1, shared, 2, False), (2, wrapped, 2, True)}
+    assert {(r["first_doc_id"], r["first_start"]) for r in found} == {(1, texts[1].index(shared))}
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i, 5 + i % 40), "abc"[i % 3] if i % 10 else None) for i in range(300)] + odd_rows()
     docs = corpus(spark, rows)
