@@ -15,72 +15,114 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.shingles import runs
-from panelcast.llm.tables import kept, read_corpus, small_side
+from panelcast.llm.tables import BROADCAST_BYTES, kept, read_corpus, small_side
 
-BITS = 18
-SIZE = 2 ** (BITS + 1) + 1  # single words, pairs, and one more for a word that repeats the last
+REPEAT = 0  # stands for any word that follows itself
+# Features are counted in parts of 2**32 hash values, one for so many characters of text.
+PART_CHARS = 2**22
 # Log ratios above this say little: they differ between samples of good texts alone.
 DECISIVE = -1.5
+LEAST_COUNT = float(np.exp(-DECISIVE)) - 1  # with fewer occurrences no log ratio is decisive
 
 
-def features(text: str | None) -> np.ndarray:
-    """Hashed single words and word pairs of a text; all repeats of a word in a row are one pair."""
+def features(text: str | None, parts: int) -> np.ndarray:
+    """Hashes of a text's words and word pairs, the part above the lower 32 bits; all repeats
+    of a word in a row are one pair."""
     one, two = runs(text, 1, 2)
-    if not len(one):
-        return np.empty(0, np.int64)
-    shift = np.uint64(64 - BITS)
-    pairs = (two >> shift).astype(np.int64) + 2**BITS
+    pairs = ~two  # apart from the words, also where a single word is its own pair
     if len(one) > 1:
-        pairs[one[1:] == one[:-1]] = SIZE - 1
-    return np.concatenate([(one >> shift).astype(np.int64), pairs])
+        pairs[one[1:] == one[:-1]] = REPEAT
+    every, low = np.concatenate([one, pairs]), np.uint64(32)
+    return (((every >> low) % np.uint64(parts) << low) | (every & np.uint64(2**32 - 1))).astype(np.int64)
 
 
-def feature_counts(rows: DataFrame) -> np.ndarray:
-    """How often each feature occurs in all texts and in the good ones, a 2 x SIZE array.
+def parts_for(rows: DataFrame) -> int:
+    """The number of parts for the ``text`` of ``rows``: it grows with the corpus, so features
+    stay apart and a part stays small."""
+    return int(rows.agg(F.sum(F.char_length("text"))).first()[0] or 0) // PART_CHARS + 1
 
-    ``rows`` has text and good.  Tasks count into arrays, Spark adds these up, and only
-    SIZE sums reach the driver whatever the size of the corpus.
+
+def feature_counts(rows: DataFrame, parts: int) -> DataFrame:
+    """(feature, n, n_good): how often each feature occurs in all texts and in the good ones.
+
+    ``rows`` has text and good.  Features that are too rare to be decisive are left out; rows
+    without a feature have the totals of a part.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SIZE), np.int64)
         for batch in batches:
-            texts = [(features(t.as_py()), g.as_py()) for t, g in zip(batch.column("text"), batch.column("good"))]
-            for k, own in enumerate(([f for f, _ in texts], [f for f, g in texts if g])):
-                if own:
-                    counts[k] += np.bincount(np.concatenate(own), minlength=SIZE)
-        used = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["feature", "n", "n_good"])
-
-    sums = (rows.select("text", "good").mapInArrow(count, "feature long, n long, n_good long")
-            .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_good").alias("n_good")).toArrow())
-    counts = np.zeros((2, SIZE))
-    for k, name in enumerate(("n", "n_good")):
-        counts[k][sums["feature"].to_numpy()] = sums[name].to_numpy()
-    return counts
-
-
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """Log of good over raw probability; rare features stay near 0 by one expected count."""
-    expected = counts[0] * (counts[1].sum() / max(counts[0].sum(), 1))
-    return np.log((counts[1] + 1) / (expected + 1)).astype(np.float32)
-
-
-def weighed(rows: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``rows`` without text and with ``weight``: the sum of decisive log ratios over the
-    root of the text's length.  Texts without words weigh 0."""
-    table = rows.sparkSession.sparkContext.broadcast(np.minimum(ratios - DECISIVE, 0))
+            texts = [features(t.as_py(), parts) for t in batch.column("text")]
+            good = np.repeat(batch.column("good").to_numpy(zero_copy_only=False).astype(bool), [len(f) for f in texts])
+            every = np.concatenate([np.empty(0, np.int64), *texts])
+            found, n = np.unique(every, return_counts=True)
+            n_good = np.zeros(len(found), np.int64)
+            own, own_n = np.unique(every[good], return_counts=True)
+            n_good[np.searchsorted(found, own)] = own_n
+            used, starts = np.unique(found >> 32, return_index=True)
+            packed = [pa.array([part.tobytes() for part in np.split(column.astype(np.uint32), starts[1:])][:len(used)], pa.binary())
+                      for column in (found & (2**32 - 1), n, n_good)]
+            yield pa.RecordBatch.from_arrays([pa.array(used), *packed], ["part", "low", "n", "n_good"])
+
+    def add(table: pa.Table) -> pa.Table:
+        low, n, n_good = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("low", "n", "n_good"))
+        found, at = np.unique(low, return_inverse=True)
+        n, n_good = (np.bincount(at, weights=c).astype(np.int64) for c in (n, n_good))
+        often = n > LEAST_COUNT
+        feature = (table["part"][0].as_py() << 32) + found[often].astype(np.int64)
+        return pa.table({"feature": pa.concat_arrays([pa.array(feature), pa.nulls(1, pa.int64())]),
+                         "n": np.append(n[often], n.sum()), "n_good": np.append(n_good[often], n_good.sum())})
+
+    packed = rows.select("text", "good").mapInArrow(count, "part long, low binary, n binary, n_good binary")
+    return packed.groupBy("part").applyInArrow(add, "feature long, n long, n_good long")
+
+
+def decisive(counts: DataFrame) -> DataFrame:
+    """(feature, value): by how much the log of good over raw probability is below DECISIVE.
+    Rare features stay near 0 by one expected count."""
+    counts = kept(counts, "feature_counts")
+    share = counts.where("feature is null").agg(F.sum("n_good") / F.sum("n")).first()[0] or 0.0
+    value = F.log((F.col("n_good") + 1) / (F.col("n") * share + 1)) - DECISIVE
+    return kept(counts.where("feature is not null").select("feature", value.alias("value")).where("value < 0"), "decisive")
+
+
+def weighed(rows: DataFrame, values: DataFrame, parts: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``rows`` without text and with ``weight``: the sum of its features' ``values`` (feature,
+    value) over the root of the text's length.  Texts without words weigh 0.
+
+    Values of up to ``max_bytes`` are sent to every task; more are joined by feature.
+    """
+    if values.count() * 16 > max_bytes:
+        return _weighed_by_join(rows, values, parts)
+    table = values.orderBy("feature").toArrow()
+    table = rows.sparkSession.sparkContext.broadcast((np.append(table["feature"].to_numpy(), 2**63 - 1), np.append(table["value"].to_numpy(), 0.0)))
     kept_columns = [c for c in rows.columns if c != "text"]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, value = table.value
         for batch in batches:
-            found = (features(t.as_py()) for t in batch.column("text"))
-            weights = [float(table.value[f].sum()) / (len(f) + 1) ** 0.5 for f in found]
+            weights = []
+            for text in batch.column("text"):
+                own = features(text.as_py(), parts)
+                at = np.searchsorted(known, own)
+                weights.append(float(value[at[known[at] == own]].sum()) / (len(own) + 1) ** 0.5)
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept_columns], pa.array(weights, pa.float64())], [*kept_columns, "weight"])
 
     schema = rows.drop("text").schema.add("weight", "double")
     return rows.mapInArrow(weigh, schema)
 
 
+def _weighed_by_join(rows: DataFrame, values: DataFrame, parts: int) -> DataFrame:
+    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([features(t.as_py(), parts) for t in batch.column("text")], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("text_hash"), found], ["text_hash", "features"])
+
+    texts = rows.select("text_hash", "text").mapInArrow(list_features, "text_hash long, features array<long>").dropDuplicates(["text_hash"])
+    each = texts.select("text_hash", F.size("features").alias("size"), F.explode("features").alias("feature")).join(values, "feature")
+    sums = each.groupBy("text_hash").agg((F.sum("value") / F.sqrt(F.first("size") + 1)).alias("weight"))
+    found = rows.drop("text").join(sums, "text_hash", "left")
+    return found.select(*[c for c in rows.columns if c != "text"], F.coalesce("weight", F.lit(0.0)).alias("weight"))
+
+
 def gumbel_top(scored: DataFrame, k: int, score: str = "score", bins: int = 65_536) -> DataFrame:
     """The ``k`` rows of ``scored`` with the highest score, ties broken by ``tie``.
 
@@ -119,7 +161,8 @@ def selected(docs: DataFrame, good: DataFrame, id_column: str = "doc_id", text_c
     rows = texts.join(small_side(marks, 16), F.col("doc_id") == F.col("good_id"), "left")
     held_out = F.col("good_id").isNotNull() & (F.pmod(F.xxhash64("good_id"), F.lit(5)) == 0)
     rows = rows.select("doc_id", "text_hash", held_out.alias("held_out"), (F.col("good_id").isNotNull() & ~held_out).alias("good"), "text")
-    weights = kept(weighed(rows, log_ratios(feature_counts(rows))), "weights")
+    parts = parts_for(texts)
+    weights = kept(weighed(rows, decisive(feature_counts(rows, parts)), parts), "weights")
     level = weights.where("held_out").agg(F.percentile_approx("weight", F.lit(1 - keep_good), F.lit(10_000))).first()[0]
     if level is None:
         return weights.select("doc_id", "text_hash", "weight", F.lit(True).alias("keep"))

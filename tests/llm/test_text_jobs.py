@@ -191,6 +191,25 @@ def test_quality_rejects_what_good_examples_lack(spark):
     assert sum(found[i] for i in held_out) >= 97 and sum(found[1000 + i] for i in range(80)) <= 4 and found[2000] and found[2001]
 
 
+def test_quality_holds_with_a_large_vocabulary(spark):
+    draw = random.Random(9)
+    rows = [(i, " ".join(f"{draw.getrandbits(40):x}" for _ in range(500)), "a") for i in range(3000)]
+    rows += [(5000 + i, prose(i, 60) + " vile grim nasty", "a") for i in range(20)] + [(6000 + i, prose(100 + i, 60), "a") for i in range(200)]
+    docs = corpus(spark, rows)
+    good = docs.where("doc_id < 2400 or doc_id >= 6000").select("doc_id")
+    found = {r["doc_id"]: r["keep"] for r in quality.selected(docs, good).collect()}
+    assert sum(found[5000 + i] for i in range(20)) <= 1 and sum(found[i] for i in range(3000)) >= 2950
+
+
+def test_quality_weights_are_the_same_when_joined(spark):
+    rows = corpus(spark, odd_rows()).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    known = [int(f) for f in quality.features("one two " + prose(1, 60), 3)]
+    values = spark.createDataFrame([(f, -1.0 - k) for k, f in enumerate(dict.fromkeys(known))], "feature long, value double")
+    sent, joined = (sorted((str(r["doc_id"]), r["text_hash"], round(r["weight"], 9)) for r in quality.weighed(rows, values, 3, limit).collect())
+                    for limit in (2**20, 0))
+    assert sent == joined and len(sent) == len(odd_rows()) and any(w < 0 for _, _, w in sent)
+
+
 def test_site_lines(spark):
     page = "<html><head><script>var t='</p>';</script></head><nav><a>Home</a></nav><p>{}<br>more <b>bold</b></p><!-- ad --></html>"
     rows = [(i, f"https://site.example.org/{i}", page.format(f"text {i}")) for i in range(6)] + [(7, None, None), (8, "https://other.example.org/", page.format("a"))]
