@@ -103,37 +103,52 @@ def medians(df: DataFrame, features, exact: bool = True, accuracy: int = 2_000)
     """Fill values per feature name; features without present values map to None.
 
     The approximate form is one quantile summary per feature (rank error at most
-    n / accuracy).  The exact form finds the two middle values by their bits: doubles become
-    64-bit integers of the same order, each pass counts the next 16 bits of the values that
-    share the leading bits found so far, and four passes fix a value whatever its column holds.
+    n / accuracy); the exact form is that of ``nested_medians``.
     """
-    names = [n for n, _ in features]
     if not exact:
         present = {n: F.when(~F.isnan(c.cast("double")), c.cast("double")) for n, c in features}
-        return approx_quantiles(df, present, {n: 0.5 for n in names}, accuracy)
-    packed = df.select(F.array(*[c.cast("double") for _, c in features]).alias("_x"))
-    found: dict[tuple[int, int], tuple[int, int | None]] = {(i, m): (0, None) for i in range(len(names)) for m in (0, 1)}
+        return approx_quantiles(df, present, {n: 0.5 for n, _ in features}, accuracy)
+    return nested_medians(df, features, F.lit(0), [0])[0]
+
+
+def nested_medians(df: DataFrame, features, block: Column, ends: list[int]) -> dict[int, dict[str, float | None]]:
+    """For each number in ``ends`` the exact median of every feature over the rows whose integer
+    ``block`` is no greater; None without present values.
+
+    The two middle values are found by their bits: doubles become 64-bit integers of the same
+    order, each pass counts the next 16 bits of the values that share the leading bits of a
+    median found so far, and four passes fix all of them, whatever a column holds.  Values are
+    counted once per block, however many of the nested sets hold it.
+    """
+    names, spark = [n for n, _ in features], df.sparkSession
+    rows = df.select(F.array(*[c.cast("double") for _, c in features]).alias("_x"), block.cast("int").alias("_block"))
+    found = {(i, end, middle): (0, None) for i in range(len(names)) for end in ends for middle in (0, 1)}
     for step in range(4):
-        counts = packed.mapInArrow(_bit_counter(found, 48 - 16 * step), "feature int, middle int, bucket int, n long")
-        counts = counts.groupBy("feature", "middle", "bucket").agg(F.sum("n").alias("n"))
-        if step == 0:
-            size = F.sum("n").over(Window.partitionBy("feature", "middle"))
-            counts = counts.withColumn("rank", F.floor((size - 1 + F.col("middle")) / 2))
-        else:
-            ranks = F.create_map(*[F.lit(x) for (i, m), (_, rank) in found.items() for x in (2 * i + m, rank)])
-            counts = counts.withColumn("rank", ranks[F.col("feature") * 2 + F.col("middle")])
-        upto = F.sum("n").over(Window.partitionBy("feature", "middle").orderBy("bucket"))
-        counts = counts.withColumn("before", upto - F.col("n")).where((F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("before") + F.col("n")))
-        found = {(r["feature"], r["middle"]): ((found[r["feature"], r["middle"]][0] << 16) | r["bucket"], r["rank"] - r["before"])
-                 for r in counts.collect()}  # two rows per feature
+        prefixes: dict[int, set] = {}
+        for (i, _, _), (prefix, _) in found.items():
+            prefixes.setdefault(i, set()).add(prefix)
+        counts = rows.mapInArrow(_bit_counter(prefixes, 48 - 16 * step), "feature int, prefix long, block int, bucket int, n long")
+        counts = counts.groupBy("feature", "prefix", "block", "bucket").agg(F.sum("n").alias("n"))
+        wanted = spark.createDataFrame([(i, prefix, end, middle, rank) for (i, end, middle), (prefix, rank) in found.items()],
+                                       "feature int, prefix long, end int, middle int, rank long")
+        key = ["feature", "end", "middle"]
+        counts = counts.join(F.broadcast(wanted), ["feature", "prefix"]).where(F.col("block") <= F.col("end"))
+        counts = counts.groupBy(*key, "bucket").agg(F.sum("n").alias("n"), F.first("rank").alias("rank"))
+        of_one = Window.partitionBy(*key)
+        counts = counts.withColumn("rank", F.coalesce("rank", F.floor((F.sum("n").over(of_one) - 1 + F.col("middle")) / 2)))
+        counts = counts.withColumn("before", F.sum("n").over(of_one.orderBy("bucket")) - F.col("n"))
+        counts = counts.where((F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("before") + F.col("n")))
+        found = {(r["feature"], r["end"], r["middle"]): ((found[r["feature"], r["end"], r["middle"]][0] << 16) | r["bucket"], r["rank"] - r["before"])
+                 for r in counts.collect()}  # two rows per feature and end
         if not found:
             break
     values = {key: _from_ordered_bits(bits) for key, (bits, _) in found.items()}
-    return {n: (values[i, 0] + values[i, 1]) / 2 if (i, 0) in values else None for i, n in enumerate(names)}
+    return {end: {n: (values[i, end, 0] + values[i, end, 1]) / 2 if (i, end, 0) in values else None for i, n in enumerate(names)}
+            for end in ends}
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """The rows of a batch's only column, arrays of equal length, as a float matrix; null is NaN."""
+    """The rows of a batch's first column, arrays of equal length, as a float matrix; null is NaN."""
     return batch.column(0).flatten().to_numpy(zero_copy_only=False).astype("float64").reshape(batch.num_rows, -1)
 
 
@@ -142,27 +157,36 @@ def _from_ordered_bits(bits: int) -> float:
     return float(np.array([bits], np.uint64).view("float64")[0])
 
 
-def _bit_counter(found: dict, shift: int):
-    """Counts, per feature and middle rank, the 16 bits above ``shift`` of the values whose
-    higher bits are those in ``found``."""
+def _bit_counter(prefixes: dict[int, set], shift: int):
+    """Counts, per feature and block, the 16 bits above ``shift`` of the values whose higher
+    bits are one of the feature's ``prefixes``."""
+    def rows(counts: dict) -> pa.RecordBatch:
+        sizes = [len(used) for used, _ in counts.values()]
+        columns = [np.repeat(np.array([key[k] for key in counts], kind), sizes) for k, kind in ((0, np.int32), (1, np.int64))]
+        used = np.concatenate([used for used, _ in counts.values()] or [np.empty(0, np.int64)])
+        n = np.concatenate([n for _, n in counts.values()] or [np.empty(0, np.int64)])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, (used >> 16).astype(np.int32), (used & 0xFFFF).astype(np.int32), n)],
+                                          ["feature", "prefix", "block", "bucket", "n"])
+
     def count(batches):
-        totals = {key: np.zeros(2**16, np.int64) for key in found}
+        counts: dict = {}
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x = _matrix(batch) + 0.0  # -0.0 counts as 0.0
+            x, block = _matrix(batch) + 0.0, batch.column(1).to_numpy().astype(np.int64) << 16  # -0.0 counts as 0.0
             bits = x.view(np.uint64)
             ordered = np.where(bits >> np.uint64(63) == 1, ~bits, bits | np.uint64(1 << 63))
-            for (i, m), (prefix, _) in found.items():
-                column = ordered[~np.isnan(x[:, i]), i]
-                if shift < 48:
-                    column = column[column >> np.uint64(shift + 16) == np.uint64(prefix)]
-                totals[i, m] += np.bincount(((column >> np.uint64(shift)) & np.uint64(0xFFFF)).astype(np.int64), minlength=2**16)
-        for (i, m), total in totals.items():
-            used = np.flatnonzero(total)
-            if len(used):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), i, np.int32)), pa.array(np.full(len(used), m, np.int32)),
-                                                  pa.array(used.astype(np.int32)), pa.array(total[used])], ["feature", "middle", "bucket", "n"])
+            for i, wanted in prefixes.items():
+                present = ~np.isnan(x[:, i])
+                for prefix in wanted:
+                    fits = present if shift == 48 else present & (ordered[:, i] >> np.uint64(shift + 16) == np.uint64(prefix))
+                    used, n = np.unique(((ordered[fits, i] >> np.uint64(shift)) & np.uint64(0xFFFF)).astype(np.int64) | block[fits], return_counts=True)
+                    if (i, prefix) in counts:
+                        before, so_far = counts[i, prefix]
+                        used, place = np.unique(np.r_[before, used], return_inverse=True)
+                        n = np.bincount(place, np.r_[so_far, n]).astype(np.int64)
+                    counts[i, prefix] = used, n
+        yield rows(counts)
     return count
 
 

@@ -41,12 +41,11 @@ def _lag_array(col: str, lags: int = LAGS) -> F.Column:
     return F.array(*[F.lag(F.col(col), i).over(w) for i in range(1, lags + 1)])
 
 
-def build_supervised(spark: SparkSession, data_dir: str, keep_incomplete: bool = False,
-                     panel: DataFrame | None = None) -> DataFrame:
+def build_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per series and origin day: onpromotion, seven targets, three 28-day lag arrays,
     store attributes, the city holiday type and the trend.  Origins without all seven
-    targets are dropped unless ``keep_incomplete``."""
-    panel = panel if panel is not None else load_panel(spark, data_dir)
+    targets are dropped."""
+    panel = load_panel(spark, data_dir)
     trans = read_input(spark, data_dir, "store_transactions").distinct()
     oil = daily_fill(read_input(spark, data_dir, "oil_prices"), "date", ["dcoilwtico"])
     narrow = panel.select(*KEYS, "sales", "onpromotion") \
@@ -59,8 +58,7 @@ def build_supervised(spark: SparkSession, data_dir: str, keep_incomplete: bool =
         _lag_array("dcoilwtico").cast("array<double>").alias("dcoilwtico_lags"),
         _lag_array("transactions").cast("array<bigint>").alias("transactions_lags"),
         trend_column(SALES).alias("trend"))
-    if not keep_incomplete:
-        framed = framed.dropna(subset=TARGETS)
+    framed = framed.dropna(subset=TARGETS)
     stores = store_attributes(read_input(spark, data_dir, "store_info"))
     holidays = dedupe_holidays(read_input(spark, data_dir, "holiday_events")) \
         .select("date", "locale_name", F.col("type").alias("holiday_type"))
@@ -173,10 +171,22 @@ def one_hot_encode(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, dr
 
 # ---- the model design ----
 
+def with_calendar(df: DataFrame) -> DataFrame:
+    """``df`` with the calendar fields of each row's date."""
+    return df.withColumns(calendar_columns("date"))
+
+
+def with_seasonal_mean(df: DataFrame) -> DataFrame:
+    """``df`` with the mean sales on the same weekday of the last four weeks."""
+    return df.withColumn("average_sales_last_4_weeks", seasonal_mean_feature())
+
+
 def design_inputs(df: DataFrame) -> DataFrame:
-    """Supervised rows with filled categories and the seasonal mean, ready for a design."""
+    """Supervised rows with filled categories, calendar fields and the seasonal mean, ready for
+    a design.  Calendar fields and means that the rows already have are used as they are."""
+    added = {n: c for n, c in calendar_columns("date").items()} | {"average_sales_last_4_weeks": seasonal_mean_feature()}
     return df.select("*", *[categorical_filled(c).alias(f"_cat_{c}") for c in CATEGORICAL],
-                     seasonal_mean_feature().alias("average_sales_last_4_weeks"))
+                     *[c.alias(n) for n, c in added.items() if n not in df.columns])
 
 
 def raw_design_features(vocab: dict, drop_first: bool) -> list[tuple[str, F.Column]]:
@@ -186,7 +196,7 @@ def raw_design_features(vocab: dict, drop_first: bool) -> list[tuple[str, F.Colu
     numeric = numeric_features() + [("store_nbr", F.col("store_nbr").cast("double")),
                                     ("trend", F.col("trend").cast("double")),
                                     ("average_sales_last_4_weeks", F.col("average_sales_last_4_weeks"))]
-    cal = [(n, c.cast("double")) for n, c in calendar_columns("date").items()]
+    cal = [(n, F.col(n).cast("double")) for n in calendar_columns("date")]
     four = list(fourier_columns("date", 10).items())
     return onehot + numeric + cal + four
 
@@ -198,7 +208,7 @@ def fit_design(train: DataFrame, scaler: str = "standard", drop_first: bool | No
     rows = design_inputs(train)
     vocab = vocabularies(rows.select(*[F.col(f"_cat_{c}").alias(c) for c in CATEGORICAL]), CATEGORICAL)
     raw = raw_design_features(vocab, drop_first)
-    imputed = _imputed_names()
+    imputed = imputed_names()
     imputable = [f for f in raw if f[0] in imputed]
     fill = medians(rows, imputable, exact_medians)
     filled = [(n, fill_value(c, fill[n]) if n in fill else c) for n, c in raw]
@@ -208,7 +218,7 @@ def fit_design(train: DataFrame, scaler: str = "standard", drop_first: bool | No
             "scale": {n: list(v) for n, v in scale.items()}, "names": [n for n, _ in raw]}
 
 
-def _imputed_names() -> set[str]:
+def imputed_names() -> set[str]:
     names = {f"{a}_{i + 1}" for a in LAG_ARRAYS for i in range(LAGS)}
     return names | {"onpromotion", "cluster", "average_sales_last_4_weeks"}
 

@@ -10,6 +10,7 @@ from panelcast.functions.calendar import calendar_columns, fourier_columns, iso_
 from panelcast.functions.scalar import mean_of_present, series_id
 from panelcast.operators.evaluate import as_date, expanding_folds, split_origins
 from panelcast.operators.repair import densify
+from panelcast.operators.stages import fill_with_median, per_series
 from panelcast.operators.windows import future_columns, lag_columns, target_columns, trend_column
 from panelcast.plans.common import (
     CURRENT_SALES_SQL, DEFAULT_CUTOFF, PANEL_CTES, lag_sql, load_current_sales, load_panel, target_sql,
@@ -32,6 +33,15 @@ def densify_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return densify(cur, SALES, ["sales", "onpromotion"])
 
 
+def per_series_function(spark: SparkSession, data_dir: str, function=fill_with_median,
+                        returns: str = "store_nbr bigint, family string, date date, sales double") -> DataFrame:
+    """A user's function applied to the whole history of every series on its daily grid.
+
+    It gets a series' rows in date order as a pandas frame and returns rows with the columns
+    ``returns``; by default it fills missing sales with the series' median."""
+    return per_series(densify_sales(spark, data_dir), function, returns)
+
+
 def zero_fill_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared panel: missing days get zero sales and zero promotions."""
     return load_panel(spark, data_dir)
