@@ -147,6 +147,26 @@ def nested_medians(df: DataFrame, features, block: Column, ends: list[int]) -> d
             for end in ends}
 
 
+def cut_points(df: DataFrame, features, parts: int, bits: int = 24) -> dict[str, list[float]]:
+    """Values that cut each feature into about ``parts`` equally large parts, in one pass.
+
+    Values are counted by their leading bits; 24 of them tell values apart that differ by
+    one in 4,096, and all integers below 4,096.  Equal cut points are given once.
+    """
+    names = [n for n, _ in features]
+    rows = df.select(F.array(*[c.cast("double") for _, c in features]).alias("_x"), F.lit(0).alias("_block"))
+    counts = rows.mapInArrow(_bit_counter({i: {0} for i in range(len(names))}, 64 - bits, bits), "feature int, prefix long, block int, bucket int, n long")
+    counts = counts.groupBy("feature", "bucket").agg(F.sum("n").alias("n"))
+    of_one = Window.partitionBy("feature")
+    upto, size = F.sum("n").over(of_one.orderBy("bucket")), F.sum("n").over(of_one)
+    part = lambda n: F.floor(n * parts / size)
+    cuts = counts.select("feature", "bucket", part(upto).alias("to"), part(upto - F.col("n")).alias("from"))
+    found: dict[str, list[float]] = {n: [] for n in names}
+    for row in cuts.where((F.col("to") > F.col("from")) & (F.col("to") < parts)).orderBy("feature", "bucket").collect():  # fewer than parts a feature
+        found[names[row["feature"]]].append(_from_ordered_bits(row["bucket"] << 64 - bits))
+    return found
+
+
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     """The rows of a batch's first column, arrays of equal length, as a float matrix; null is NaN."""
     return batch.column(0).flatten().to_numpy(zero_copy_only=False).astype("float64").reshape(batch.num_rows, -1)
@@ -157,15 +177,15 @@ def _from_ordered_bits(bits: int) -> float:
     return float(np.array([bits], np.uint64).view("float64")[0])
 
 
-def _bit_counter(prefixes: dict[int, set], shift: int):
-    """Counts, per feature and block, the 16 bits above ``shift`` of the values whose higher
-    bits are one of the feature's ``prefixes``."""
+def _bit_counter(prefixes: dict[int, set], shift: int, bits: int = 16):
+    """Counts, per feature and block, the ``bits`` bits above ``shift`` of the values whose
+    higher bits are one of the feature's ``prefixes``."""
     def rows(counts: dict) -> pa.RecordBatch:
         sizes = [len(used) for used, _ in counts.values()]
         columns = [np.repeat(np.array([key[k] for key in counts], kind), sizes) for k, kind in ((0, np.int32), (1, np.int64))]
         used = np.concatenate([used for used, _ in counts.values()] or [np.empty(0, np.int64)])
         n = np.concatenate([n for _, n in counts.values()] or [np.empty(0, np.int64)])
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, (used >> 16).astype(np.int32), (used & 0xFFFF).astype(np.int32), n)],
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, (used >> bits).astype(np.int32), (used & (1 << bits) - 1).astype(np.int32), n)],
                                           ["feature", "prefix", "block", "bucket", "n"])
 
     def count(batches):
@@ -173,14 +193,14 @@ def _bit_counter(prefixes: dict[int, set], shift: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x, block = _matrix(batch) + 0.0, batch.column(1).to_numpy().astype(np.int64) << 16  # -0.0 counts as 0.0
-            bits = x.view(np.uint64)
-            ordered = np.where(bits >> np.uint64(63) == 1, ~bits, bits | np.uint64(1 << 63))
+            x, block = _matrix(batch) + 0.0, batch.column(1).to_numpy().astype(np.int64) << bits  # -0.0 counts as 0.0
+            plain = x.view(np.uint64)
+            ordered = np.where(plain >> np.uint64(63) == 1, ~plain, plain | np.uint64(1 << 63))
             for i, wanted in prefixes.items():
                 present = ~np.isnan(x[:, i])
                 for prefix in wanted:
-                    fits = present if shift == 48 else present & (ordered[:, i] >> np.uint64(shift + 16) == np.uint64(prefix))
-                    used, n = np.unique(((ordered[fits, i] >> np.uint64(shift)) & np.uint64(0xFFFF)).astype(np.int64) | block[fits], return_counts=True)
+                    fits = present if shift + bits == 64 else present & (ordered[:, i] >> np.uint64(shift + bits) == np.uint64(prefix))
+                    used, n = np.unique(((ordered[fits, i] >> np.uint64(shift)) & np.uint64((1 << bits) - 1)).astype(np.int64) | block[fits], return_counts=True)
                     if (i, prefix) in counts:
                         before, so_far = counts[i, prefix]
                         used, place = np.unique(np.r_[before, used], return_inverse=True)
