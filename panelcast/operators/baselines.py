@@ -48,10 +48,10 @@ def seasonal_average(horizon: int = 7, period: int = 7, cycles: int = 4,
 
 # The four baselines compared by the backtest, by method name.
 BASELINES = {
-    "last_value": lambda horizon=7: last_value(horizon),
-    "moving_average_7": lambda horizon=7: moving_average(horizon, 7),
-    "seasonal_naive_7": lambda horizon=7: seasonal_naive(horizon, 7),
-    "seasonal_average_4w": lambda horizon=7: seasonal_average(horizon, 7, 4),
+    "last_value": lambda horizon=7, prefix="sales": last_value(horizon, prefix),
+    "moving_average_7": lambda horizon=7, prefix="sales": moving_average(horizon, 7, prefix),
+    "seasonal_naive_7": lambda horizon=7, prefix="sales": seasonal_naive(horizon, 7, prefix),
+    "seasonal_average_4w": lambda horizon=7, prefix="sales": seasonal_average(horizon, 7, 4, prefix),
 }
 
 

@@ -23,9 +23,10 @@ LAGS = 28
 
 
 def baseline_frame(panel: DataFrame, lags: int = LAGS, horizon: int = HORIZON,
-                   keep_incomplete: bool = True) -> DataFrame:
-    """Panel rows with their sales lags and multi-step targets, from one window."""
-    cols = {**lag_columns(SALES, "sales", lags, 1), **target_columns(SALES, horizon, 0)}
+                   extra: dict[str, F.Column] | None = None) -> DataFrame:
+    """Panel rows with their sales lags and multi-step targets, and columns ``extra`` over the
+    same window."""
+    cols = {**lag_columns(SALES, "sales", lags, 1), **target_columns(SALES, horizon, 0), **(extra or {})}
     return panel.select(*KEYS, *[c.alias(n) for n, c in cols.items()])
 
 
@@ -65,10 +66,10 @@ def test_origins(frame: DataFrame, cutoff=DEFAULT_CUTOFF, lags: int = LAGS, hori
     return frame.where(cond)
 
 
-def _method_errors(horizon: int = HORIZON) -> dict[str, F.Column]:
+def method_errors(horizon: int = HORIZON, prefix: str = "sales") -> dict[str, F.Column]:
     out = {}
     for method, make in BASELINES.items():
-        p = make(horizon)
+        p = make(horizon, prefix)
         terms = [F.abs(F.col(f"multi_step_{h}") - p[f"pred_{h}"]) for h in range(1, horizon + 1)]
         out[method] = sum(terms[1:], terms[0])
     return out
@@ -76,7 +77,7 @@ def _method_errors(horizon: int = HORIZON) -> dict[str, F.Column]:
 
 def baseline_scores(test: DataFrame, by=(), horizon: int = HORIZON) -> DataFrame:
     """(by..., method, origins, mae) of every baseline over ``test``, from one aggregation."""
-    errors = _method_errors(horizon)
+    errors = method_errors(horizon)
     agg = test.groupBy(*by).agg(F.count(F.lit(1)).alias("origins"),
                                 *[F.sum(e).alias(m) for m, e in errors.items()])
     long = agg.unpivot([*by, "origins"], list(errors), "method", "total")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.diagnostics import pacf, periodogram
@@ -123,3 +124,41 @@ def test_chained_trees_never_read_targets_and_survive_save(spark, tmp_path):
     model.write().overwrite().save(path)
     again = PipelineModel.load(path).transform(df.drop("m1", "m2")).select("pred_1", "pred_2").collect()
     assert again == without
+
+
+def test_neighbour_information_matches_brute_force(spark):
+    from panelcast.operators.information import digamma, nearest_neighbour_information
+
+    rng = np.random.default_rng(1)
+    n, k = 900, 3
+    y = np.where(rng.random(n) < 0.3, 0, rng.integers(0, 60, n)).astype(float)
+    x = np.c_[y / 2 + rng.integers(0, 20, n), np.where(rng.random(n) < 0.5, 0, y), rng.random(n) < 0.3, rng.integers(0, 12, n), y // 10]
+    x[:, :3] += 1e-9 * rng.standard_normal((n, 3))
+    y += 1e-9 * rng.standard_normal(n)
+    discrete, expected = [False, False, False, True, True], []
+    apart = np.abs(y[:, None] - y)
+    for column, labels in zip(x.T, discrete):
+        if labels:
+            same = column[:, None] == column
+            radius = np.sort(np.where(same, apart, np.inf), axis=1)[:, k]
+            near = (apart < radius[:, None]).sum(axis=1)
+            expected.append(digamma(n) + digamma(k) - digamma(same.sum(axis=1)).mean() - digamma(near).mean())
+        else:
+            along = np.abs(column[:, None] - column)
+            radius = np.sort(np.maximum(along, apart), axis=1)[:, k]
+            near = [(d < radius[:, None]).sum(axis=1) for d in (along, apart)]
+            expected.append(digamma(n) + digamma(k) - digamma(near[0]).mean() - digamma(near[1]).mean())
+    df = spark.createDataFrame([(i, a.tolist(), float(b)) for i, (a, b) in enumerate(zip(x, y))], "point long, x array<double>, y double")
+    assert np.allclose(nearest_neighbour_information(df, discrete), np.maximum(expected, 0), atol=1e-3)
+    assert np.allclose(nearest_neighbour_information(df, discrete, queries=600), np.maximum(expected, 0), atol=0.2)
+    assert digamma(1) == pytest.approx(-0.5772156649) and digamma(10.5) == pytest.approx(2.3030010343)
+
+
+def test_shuffled_sales_share_no_information(spark, small_dir):
+    from panelcast.plans.selection import binned_mutual_information, mi_feature_columns, mi_training_rows
+
+    rows = mi_training_rows(spark, small_dir)
+    order = lambda seed: F.row_number().over(Window.orderBy(F.xxhash64("store_nbr", "family", "date", F.lit(seed))))
+    shuffled = rows.select(order(1).alias("place"), F.col("sales").alias("shuffled")).join(rows.withColumn("place", order(2)), "place")
+    scores = {r["feature"]: r["score"] for r in binned_mutual_information(shuffled, mi_feature_columns(), "shuffled").collect()}
+    assert max(scores.values()) < 0.02, max(scores.items(), key=lambda s: s[1])
