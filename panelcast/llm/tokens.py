@@ -39,10 +39,10 @@ class PieceEncoder(dict):
     """Token ids of texts, as bytes of 32-bit integers, with those of frequent words kept.
 
     Byte-level BPE never joins a blank to what precedes it, so a text with single blanks
-    only can be encoded from blank to blank.  Others are encoded whole.
+    only can be encoded from blank to blank.  Others are encoded whole, as are those that
+    spell a special token of the vocabulary.
     """
 
-    unsafe = re.compile(r" [\s\x85\xa0]")
     word = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]?)")
 
     def __init__(self, tokenizer_json: str):
@@ -50,7 +50,8 @@ class PieceEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unsafe = re.compile("|".join([r" [\s\x85\xa0]", *special]))
         self.model = self.tokenizer.model
         self.letters = byte_letters()
 
@@ -206,6 +207,33 @@ def read_token_files(spark: SparkSession, folder: str, end_id: int = 0) -> DataF
     return rows.select("doc_id", (F.col("part_start") + F.col("shard_start") + F.col("at")).alias("start"), "ids")
 
 
+def read_documents(spark: SparkSession, folder: str, doc_ids: list[str], first: int = 0, last: int | None = None, end_id: int = 0) -> DataFrame:
+    """(doc_id, ids) of chosen documents, without decoding others of their shards.
+
+    ``first`` and ``last`` choose a range of each document's ids, by default all.  The length
+    that each symbol expands to shows where the range lies, so only its symbols are expanded.
+    Unknown ids give no rows, and ids that several documents have give one row each.
+    """
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            rules, barrier = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2), row["first_rule"] - 1
+            width = np.uint16 if row["first_rule"] + len(rules) <= 2**16 else np.uint32
+            symbols = np.frombuffer(row["symbols"], width).astype(np.uint32)
+            lengths = np.append(np.ones(row["first_rule"], np.int64), np.frombuffer(row["rule_lengths"], np.uint32))
+            for name, start, end in zip(row["doc_ids"], [0, *row["symbol_ends"]], row["symbol_ends"]):
+                if name in doc_ids:
+                    ends = np.cumsum(lengths[symbols[start:end]])
+                    stop = int(ends[-1]) if last is None else min(last, int(ends[-1]))
+                    a, b = np.searchsorted(ends, first, "right"), np.searchsorted(ends, stop) + 1
+                    skipped = int(ends[a - 1]) if a else 0
+                    ids = expand(symbols[start:end][a:b], rules, row["first_rule"])[first - skipped:max(stop, first) - skipped]
+                    ids = np.where(ids == barrier, end_id, ids).astype("<u4").tobytes()
+                    yield pa.RecordBatch.from_arrays([pa.array([name], pa.string()), pa.array([ids], pa.binary())], ["doc_id", "ids"])
+
+    shards = spark.read.schema(SHARDS).parquet(folder).where(F.arrays_overlap("doc_ids", F.lit(list(doc_ids)).cast("array<string>")))
+    return shards.mapInArrow(chosen, "doc_id string, ids binary")
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 

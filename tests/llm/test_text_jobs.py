@@ -240,8 +240,8 @@ def test_token_files_hold_the_tokenizers_ids(spark, tmp_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokens.default_tokenizer())
-    tokenizer.encode_special_tokens = True
-    rows = odd_rows() + [(20, "don't  stop\n \n now <|endoftext|>", "a"), (21, "x\0 y", "a"), (22, "tab\t end ", "a")]
+    rows = odd_rows() + [(20, "don't  stop\n \n now <|endoftext|>", "a"), (21, "x\0 y", "a"), (22, "tab\t end ", "a"),
+                         (23, "a b <|endoftext|> c", "a"), (24, "x<|endoftext|>y z", "a")]
     folder = str(tmp_path / "tokens")
     tokens.write_token_files(corpus(spark, rows), folder, tokens.default_tokenizer())
     found = sorted((r["start"], r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in tokens.read_token_files(spark, folder).collect())
@@ -249,3 +249,7 @@ def test_token_files_hold_the_tokenizers_ids(spark, tmp_path):
     assert {(i, tuple(ids)) for _, i, ids in found} == expected and len(found) == len(rows)
     assert [start for start, _, _ in found] == np.cumsum([0] + [len(ids) for _, _, ids in found])[:-1].tolist()
     assert [i for _, i, _ in found] == sorted([i for _, i, _ in found], key=lambda i: int(i or -1))
+    whole = {i: ids for _, i, ids in found}
+    for first, last in ((0, None), (3, 9), (29_990, None), (5, 5), (10**6, None)):
+        some = tokens.read_documents(spark, folder, ["7", "24", "2", "no such"], first, last).collect()
+        assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in some} == {i: whole[i][first:last] for i in ("7", "24", "2")}
