@@ -1,8 +1,7 @@
 """Joins of the panel with dimensions, covariates and event calendars.
 
-A side is broadcast only after its row count is checked against ``max_rows``; beyond
-that bound the join is left to Spark's planner (sort-merge, or a runtime broadcast chosen
-by adaptive execution from the real shuffle sizes).
+No side is marked for broadcast: Spark broadcasts the sides whose size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold``, and corrects its choice by the real sizes at run time.
 """
 
 from __future__ import annotations
@@ -10,19 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def join_static(df: DataFrame, dim: DataFrame, on, rename: dict | None = None) -> DataFrame:
     """Add the attributes of a dimension with one row per key (left join)."""
     if rename:
         dim = dim.withColumnsRenamed(rename)
-    return df.join(bounded_broadcast(dim), on, "left")
+    return df.join(dim, on, "left")
 
 
 def join_covariate(df: DataFrame, cov: DataFrame, on) -> DataFrame:
@@ -40,5 +32,5 @@ def join_events(df: DataFrame, calendar: DataFrame, left_on, right_on, cols) ->
     for i, l in enumerate(left_on):
         c = df[l] == right[f"_ev_{i}"]
         cond = c if cond is None else cond & c
-    out = df.join(bounded_broadcast(right), cond, "left")
+    out = df.join(right, cond, "left")
     return out.drop(*[f"_ev_{i}" for i in range(len(right_on))])

@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import bounded_broadcast
 
 MISSING_CATEGORY = "no_holiday"
 
@@ -37,48 +36,13 @@ def approx_medians(df: DataFrame, features, by=(), accuracy: int = 2_000) -> Dat
         .agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
 
 
-def exact_medians(df: DataFrame, features, by=(), accuracy: int = 1_000) -> DataFrame:
+def exact_medians(df: DataFrame, features, by=()) -> DataFrame:
     """(by..., feature, median): the exact median of the non-null values of each feature.
 
-    A global ``median`` buffers every distinct value of a group in one task.  Instead an
-    approximate pass brackets the middle ranks between two present values, then only
-    the values inside the bracket are counted and ranked.  The bracket holds about
-    4 / accuracy of the values; a group whose bracket misses the middle (impossible when
-    the approximate rank error bound holds) falls back to ranking all its values.
+    A task holds the distinct values of a group, so groups must be bounded, such as one store's
+    days.  ``medians`` and ``nested_medians`` are for whole columns.
     """
-    long = _long(df, features, by).cache()
-    keys = [*by, "feature"]
-    eps = 2.0 / accuracy
-    bounds = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("b"))
-    bounds = bounds.select(*keys, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
-    result = _ranked_medians(long, bounds, keys)
-    ok = result.where(F.col("median").isNotNull()).select(*keys, "median")
-    missing = bounds.join(ok, keys, "left_anti")
-    if missing.limit(1).count():
-        wide = missing.select(*keys, "n", F.lit(float("-inf")).alias("lo"), F.lit(float("inf")).alias("hi"))
-        ok = ok.unionByName(_ranked_medians(long, wide, keys).select(*keys, "median"))
-    return ok
-
-
-def _ranked_medians(long: DataFrame, bounds: DataFrame, keys) -> DataFrame:
-    """Medians from the values inside each group's [lo, hi]; null where they miss the middle."""
-    joined = long.join(bounded_broadcast(bounds), keys)
-    below = joined.where(F.col("value") < F.col("lo")).groupBy(*keys).agg(F.count(F.lit(1)).alias("below"))
-    inside = joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))) \
-                   .groupBy(*keys, "n", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.join(below, keys, "left").fillna(0, ["below"]) \
-                   .withColumn("upto", F.col("below") + F.sum("c").over(w))
-    # 0-based ranks of the two middle values; a value covers ranks [upto - c, upto).
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.floor(F.col("n") / 2)
-    covers = lambda k: (F.col("upto") - F.col("c") <= k) & (k < F.col("upto"))
-    return ranked.groupBy(*keys).agg(
-        F.max(F.when(covers(k1), F.col("value"))).alias("v1"),
-        F.max(F.when(covers(k2), F.col("value"))).alias("v2")) \
-        .select(*keys, ((F.col("v1") + F.col("v2")) / 2).alias("median"))
+    return _long(df, features, by).groupBy(*by, "feature").agg(F.median("value").alias("median"))
 
 
 def approx_quantiles(df: DataFrame, exprs: dict, probs: dict, accuracy: int = 1_000,
@@ -337,7 +301,7 @@ def group_median_fill(df: DataFrame, train: DataFrame, col: str, by: str) -> Dat
     """Nulls of ``col`` become the group's training median, else the overall training median."""
     per_group = group_medians(train, col, by)
     overall = medians(train, [(col, F.col(col))])[col]
-    joined = df.join(bounded_broadcast(per_group), by, "left")
+    joined = df.join(per_group, by, "left")
     filled = F.coalesce(F.col(col).cast("double"), F.col("median"),
                         F.lit(overall).cast("double"))
     return joined.withColumn(col, filled).drop("median")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import bounded_broadcast, join_covariate, join_events, join_static
+from panelcast.operators.joins import join_covariate, join_events, join_static
 from panelcast.operators.repair import (
     current_sales as resolve_current, daily_fill, first_rows, merge_latest, sales_panel, with_file_order,
 )
@@ -70,7 +70,7 @@ def sales_with_oil(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared panel row with the gap-filled oil price of its day."""
     panel = load_panel(spark, data_dir).select(*KEYS, "sales")
     oil = oil_fill(spark, data_dir)
-    return panel.join(bounded_broadcast(oil), "date", "left").select(*KEYS, "sales", "dcoilwtico")
+    return panel.join(oil, "date", "left").select(*KEYS, "sales", "dcoilwtico")
 
 
 def sales_with_city_holidays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import day_flags
 from panelcast.functions.scalar import mean_of_present
-from panelcast.operators.joins import bounded_broadcast
 from panelcast.operators.windows import lag_columns
 from panelcast.plans.common import load_panel
 from panelcast.plans.panel import FOUR_WEEK_SEASONAL_MEAN_SQL, ZERO_FILL_SALES_SQL
@@ -37,8 +36,8 @@ def event_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = load_panel(spark, data_dir).select("store_nbr", "family", "date", "sales", mean_of_present([lags[f"sales_lag_{i}"] for i in (7, 14, 21, 28)]).alias("usual"))
     rows = rows.where(F.col("sales").isNotNull() & F.col("usual").isNotNull())
     stores = read_input(spark, data_dir, "store_info").select("store_nbr", F.trim("city").alias("city"), F.trim("state").alias("state"))
-    rows = rows.join(bounded_broadcast(stores), "store_nbr", "left")
-    rows = rows.join(bounded_broadcast(daily_events(read_input(spark, data_dir, "holiday_events"))), "date", "left")
+    rows = rows.join(stores, "store_nbr", "left")
+    rows = rows.join(daily_events(read_input(spark, data_dir, "holiday_events")), "date", "left")
 
     def applies(event):
         place = F.when(event["locale"] == "Regional", F.col("state")).when(event["locale"] == "Local", F.col("city"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import calendar_columns, fourier_columns
 from panelcast.functions.scalar import mean_of_present
 from panelcast.operators.evaluate import as_date
-from panelcast.operators.joins import bounded_broadcast, join_events
+from panelcast.operators.joins import join_events
 from panelcast.operators.preprocess import (
     MISSING_CATEGORY, array_features, fill_value, group_median_fill, medians, minmax_stats, moments,
     one_hot, ranges, scale_value, standard_stats, vocabularies,
@@ -49,8 +49,8 @@ def build_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
     trans = read_input(spark, data_dir, "store_transactions").distinct()
     oil = daily_fill(read_input(spark, data_dir, "oil_prices"), "date", ["dcoilwtico"])
     narrow = panel.select(*KEYS, "sales", "onpromotion") \
-        .join(bounded_broadcast(trans), ["date", "store_nbr"], "left") \
-        .join(bounded_broadcast(oil), "date", "left")
+        .join(trans, ["date", "store_nbr"], "left") \
+        .join(oil, "date", "left")
     framed = narrow.select(
         *KEYS, "onpromotion",
         *[c.cast("double").alias(n) for n, c in target_columns(SALES, HORIZON, 0).items()],
@@ -62,7 +62,7 @@ def build_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = store_attributes(read_input(spark, data_dir, "store_info"))
     holidays = dedupe_holidays(read_input(spark, data_dir, "holiday_events")) \
         .select("date", "locale_name", F.col("type").alias("holiday_type"))
-    enriched = framed.join(bounded_broadcast(stores), "store_nbr", "left")
+    enriched = framed.join(stores, "store_nbr", "left")
     enriched = join_events(enriched, holidays, ["date", "city"], ["date", "locale_name"], ["holiday_type"])
     return enriched.select(*KEYS, "onpromotion", *TARGETS, *LAG_ARRAYS, "city", "state", "store_type",
                            "cluster", "holiday_type", "trend")

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import bounded_broadcast
 from panelcast.operators.quality import (
     duplicate_count, gap_histogram, key_coverage, null_profile as null_counts,
     series_balance, table_summary as summarize,
@@ -117,7 +116,7 @@ def gap_holiday_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     dense = densify(load_current_sales(spark, data_dir).select(*SALES.row_key(), "sales"), SALES, ["sales"])
     per_day = dense.where(F.col("sales").isNull()).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
     holidays = read_input(spark, data_dir, "holiday_events").select("date", F.col("type").alias("holiday_type"))
-    matched = per_day.join(bounded_broadcast(holidays), "date", "left")
+    matched = per_day.join(holidays, "date", "left")
     return matched.groupBy(F.coalesce("holiday_type", F.lit("no holiday")).alias("holiday_type")) \
                   .agg(F.sum("n").cast("long").alias("missing_days"))
 
@@ -166,7 +165,7 @@ def sales_validation(sales: DataFrame, stores: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("series"), F.min("days").alias("min_days"), F.max("days").alias("max_days"),
         F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
     known = stores.select("store_nbr").distinct().withColumn("_known", F.lit(True))
-    unknown = sales.select("store_nbr").distinct().join(bounded_broadcast(known), "store_nbr", "left") \
+    unknown = sales.select("store_nbr").distinct().join(known, "store_nbr", "left") \
                    .agg(F.count_if(F.col("_known").isNull()).alias("unknown_stores"))
     both = totals.crossJoin(unknown)
     return _report(both, "store_sales", {

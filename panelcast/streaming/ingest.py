@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import bounded_broadcast
 from panelcast.operators.repair import current_sales, merge_latest
 from panelcast.sources import SnapshotTable
 from panelcast.sources.schemas import STORE_SALES
@@ -67,12 +66,12 @@ class CurrentSalesSink:
     def _update_totals(self, batch: DataFrame, batch_id: int) -> None:
         current = self.table.read(before=batch_id + 1)
         changed = batch.select("date").distinct()
-        fresh = daily_totals(current.join(bounded_broadcast(changed), "date", "left_semi"))
+        fresh = daily_totals(current.join(changed, "date", "left_semi"))
         previous = self.totals.read(before=batch_id)
         if previous is None:
             totals = fresh
         else:
-            kept = previous.join(bounded_broadcast(changed), "date", "left_anti")
+            kept = previous.join(changed, "date", "left_anti")
             totals = kept.unionByName(fresh)
         self.totals.write(totals.coalesce(max(1, self.spark.sparkContext.defaultParallelism)), version=batch_id)
 
