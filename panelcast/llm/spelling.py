@@ -28,7 +28,7 @@ from panelcast.llm.tables import kept, small_side
 # Runs of A-Z, a-z and U+00C0 to U+00FF in lower-cased UTF-8, where the latter take two bytes.
 LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
 LARGEST_GROUP = 4096
-COUNTED_AT_ONCE = 500_000
+COUNTED_AT_ONCE = 200_000
 
 
 def lower_ascii(text: str) -> bytes:
