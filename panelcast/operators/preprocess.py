@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.partials import PACKED, added_up, packed
 
 MISSING_CATEGORY = "no_holiday"
 
@@ -174,68 +175,53 @@ def _bit_counter(prefixes: dict[int, set], shift: int, bits: int = 16):
     return count
 
 
+FEATURES_A_ROW = 16  # how many features' partial statistics travel in one row
+
+
+def _merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Count, mean, sum of squared deviations, least and greatest value, each of several
+    features, of two sets of rows together (the pairwise update of Chan et al., which stays
+    accurate for large means)."""
+    (n, mean, m2, lo, hi), (bn, bmean, bm2, blo, bhi) = a.reshape(5, -1), b.reshape(5, -1)
+    total, delta = n + bn, bmean - mean
+    share = bn / np.maximum(total, 1)
+    return np.array([total, mean + delta * share, m2 + bm2 + delta**2 * n * share, np.fmin(lo, blo), np.fmax(hi, bhi)]).ravel()
+
+
 def summary(df: DataFrame, features) -> dict[str, dict]:
     """Count, mean, population variance, least and greatest value of each feature.
 
-    One Arrow pass: every partition reduces its batches to per-feature (n, mean, M2, min,
-    max) with NumPy and emits one row; the driver merges one row per partition with the
-    pairwise update of Chan et al., which stays accurate for large means.
+    One pass: every partition reduces its batches with NumPy, and the partial statistics are
+    merged on the executors.
     """
     names = [n for n, _ in features]
-    width = len(names)
+
+    def of_batch(x: np.ndarray) -> np.ndarray:
+        present = ~np.isnan(x)
+        n = present.sum(axis=0)
+        mean = np.where(present, x, 0).sum(axis=0) / np.maximum(n, 1)
+        m2 = np.where(present, x - mean, 0)**2
+        return np.array([n, mean, m2.sum(axis=0), np.where(present, x, np.inf).min(axis=0), np.where(present, x, -np.inf).max(axis=0)]).ravel()
 
     def partial(batches):
-        n = np.zeros(width)
-        mean = np.zeros(width)
-        m2 = np.zeros(width)
-        lo = np.full(width, np.inf)
-        hi = np.full(width, -np.inf)
+        total = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = _matrix(batch)
-            ok = ~np.isnan(x)
-            bn = ok.sum(0).astype("float64")
-            with np.errstate(invalid="ignore", divide="ignore"):
-                bmean = np.where(bn > 0, np.nansum(x, 0) / np.maximum(bn, 1), 0.0)
-                bm2 = np.nansum((x - bmean) ** 2, 0)
-                total = n + bn
-                delta = bmean - mean
-                mean = np.where(total > 0, mean + delta * bn / np.maximum(total, 1), 0.0)
-                m2 = m2 + bm2 + np.where(total > 0, delta ** 2 * n * bn / np.maximum(total, 1), 0.0)
-            lo = np.fmin(lo, np.where(ok.any(0), np.nanmin(np.where(ok, x, np.inf), 0), np.inf))
-            hi = np.fmax(hi, np.where(ok.any(0), np.nanmax(np.where(ok, x, -np.inf), 0), -np.inf))
-            n = total
-        yield pa.RecordBatch.from_arrays([pa.array([part.astype("float64")]) for part in (n, mean, m2, lo, hi)], ["n", "mean", "m2", "lo", "hi"])
-
-    schema = ", ".join(f"{part} array<double>" for part in ("n", "mean", "m2", "lo", "hi"))
-    packed = df.select(F.array(*[c.cast("double") for _, c in features]).alias("_x"))
-    parts = packed.mapInArrow(partial, schema).collect()
-    n = np.zeros(width)
-    mean = np.zeros(width)
-    m2 = np.zeros(width)
-    lo = np.full(width, np.inf)
-    hi = np.full(width, -np.inf)
-    for p in parts:
-        bn, bmean, bm2 = np.array(p["n"]), np.array(p["mean"]), np.array(p["m2"])
-        total = n + bn
-        delta = bmean - mean
-        with np.errstate(invalid="ignore", divide="ignore"):
-            mean = np.where(total > 0, mean + delta * bn / np.maximum(total, 1), 0.0)
-            m2 = m2 + bm2 + np.where(total > 0, delta ** 2 * n * bn / np.maximum(total, 1), 0.0)
-        lo = np.fmin(lo, np.array(p["lo"]))
-        hi = np.fmax(hi, np.array(p["hi"]))
-        n = total
-    out = {}
-    for i, name in enumerate(names):
-        if n[i] == 0:
-            out[name] = {"n": 0, "mean": None, "var": None, "min": None, "max": None}
-        elif lo[i] == hi[i]:  # constant: free of rounding
-            out[name] = {"n": int(n[i]), "mean": float(lo[i]), "var": 0.0, "min": float(lo[i]), "max": float(hi[i])}
-        else:
-            out[name] = {"n": int(n[i]), "mean": float(mean[i]), "var": float(max(m2[i] / n[i], 0.0)),
-                         "min": float(lo[i]), "max": float(hi[i])}
-    return out
+            if batch.num_rows:
+                found = of_batch(_matrix(batch))
+                total = found if total is None else _merged(total, found)
+        if total is not None:
+            total = total.reshape(5, -1)
+            yield packed({(at, 0): total[:, at:at + FEATURES_A_ROW].ravel() for at in range(0, len(names), FEATURES_A_ROW)})
+
+    rows = df.select(F.array(*[c.cast("double") for _, c in features]).alias("_x"))
+    found = {name: {"n": 0, "mean": None, "var": None, "min": None, "max": None} for name in names}
+    for row in added_up(rows.mapInArrow(partial, PACKED), _merged).collect():  # one row per FEATURES_A_ROW features
+        for name, (n, mean, m2, lo, hi) in zip(names[row["key"]:], np.reshape(row["values"], (5, -1)).T.tolist()):
+            if n and lo == hi:  # constant: free of rounding
+                found[name] = {"n": int(n), "mean": lo, "var": 0.0, "min": lo, "max": hi}
+            elif n:
+                found[name] = {"n": int(n), "mean": mean, "var": m2 / n, "min": lo, "max": hi}
+    return found
 
 
 def moments(df: DataFrame, features) -> dict[str, tuple[float | None, float | None]]:
