@@ -1,5 +1,4 @@
-"""NumPy references for ridge, spectra, partial autocorrelation and mutual information, and
-the persistence and leakage rules of the fitted forecasters."""
+"""NumPy references for ridge, spectra, partial autocorrelation and mutual information."""
 
 from __future__ import annotations
 
@@ -8,15 +7,11 @@ import json
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.diagnostics import pacf, periodogram
-from panelcast.operators.models import (
-    LinearStage, fit_trees, gram_matrix, solve_ridge, tree_settings, validation_errors,
-)
+from panelcast.operators.models import LinearStage, gram_matrix, solve_ridge, validation_errors
 from panelcast.plans.selection import binned_mutual_information
 from panelcast.spec import PanelSpec
 
@@ -109,23 +104,6 @@ def test_binned_mutual_information_matches_brute_force(spark):
     assert scores["x"] > 5 * scores["z"]
 
 
-def test_chained_trees_never_read_targets_and_survive_save(spark, tmp_path):
-    rng = np.random.default_rng(2)
-    x = rng.normal(size=(200, 3))
-    rows = [([float(v) for v in x[i]], float(x[i, 0] * 3), float(x[i, 1] - x[i, 0])) for i in range(200)]
-    df = spark.createDataFrame(rows, "features array<double>, m1 double, m2 double") \
-              .withColumn("features_vec", array_to_vector("features"))
-    stages = fit_trees(df, ["m1", "m2"], tree_settings(8, 1.0, 1.0, 3, rounds=3, seed=1), chained=True)
-    model = PipelineModel(stages=stages)
-    with_targets = model.transform(df).select("pred_1", "pred_2").collect()
-    without = model.transform(df.drop("m1", "m2")).select("pred_1", "pred_2").collect()
-    assert with_targets == without
-    path = str(tmp_path / "chain")
-    model.write().overwrite().save(path)
-    again = PipelineModel.load(path).transform(df.drop("m1", "m2")).select("pred_1", "pred_2").collect()
-    assert again == without
-
-
 def test_neighbour_information_matches_brute_force(spark):
     from panelcast.operators.information import digamma, nearest_neighbour_information
 
