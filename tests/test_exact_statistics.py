@@ -51,3 +51,23 @@ def test_unrelated_counts_share_little_information(spark):
     scores = {r["feature"]: r["score"] for r in binned_mutual_information(
         df, [("visits", F.col("visits"), False), ("useful", F.col("useful"), False)]).collect()}
     assert scores["visits"] < 0.1 < 1 < scores["useful"]
+
+
+def test_medians_of_short_decimals_need_two_passes(spark, monkeypatch):
+    """Two passes tell such values apart; more would read a large table for nothing."""
+    from panelcast.operators import preprocess
+
+    passes, counter = [], preprocess._bit_counter
+    monkeypatch.setattr(preprocess, "_bit_counter", lambda *args: passes.append(1) or counter(*args))
+    df = spark.range(1001).select((F.col("id") / 8 - 20).alias("x"))
+    assert preprocess.medians(df, [("x", F.col("x"))]) == {"x": 42.5} and len(passes) <= 2
+
+
+def test_lag_arrays_hold_each_earlier_value(spark):
+    from panelcast.operators.windows import add_lag_arrays
+
+    values = [None if i % 9 == 4 else float(i) for i in range(40)]
+    df = spark.createDataFrame([(s, "A", i, v) for s in (1, 2) for i, v in enumerate(values[:40 if s == 1 else 5])],
+                               "store_nbr int, family string, date int, sales double")
+    for r in add_lag_arrays(df, {"sales": "lags"}).collect():
+        assert r["lags"] == [values[r["date"] - i] if i <= r["date"] else None for i in range(1, 29)]
