@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.baselines import BASELINES
-from panelcast.operators.repair import densify
+from panelcast.operators.repair import densify, partitioned_by_series
 from panelcast.plans.baselines import HORIZON, LAGS, baseline_frame, method_errors, test_origins
 from panelcast.plans.common import DEFAULT_CUTOFF, PANEL_CTES, lag_sql, target_sql
 from panelcast.sources import read_input
@@ -24,7 +24,7 @@ def known_sales(sales: DataFrame) -> DataFrame:
     panel.  Days without a known delivery, and null sales, count as 0.
     """
     version = F.struct("loaded_at", "id", "sales")
-    days = sales.repartition(*SALES.keys).groupBy(*SALES.row_key()).agg(F.max(version)["sales"].alias("sales"), F.collect_set(version).alias("versions"))
+    days = partitioned_by_series(sales).groupBy(*SALES.row_key()).agg(F.max(version)["sales"].alias("sales"), F.collect_set(version).alias("versions"))
     days = densify(days, SALES, ["sales", "versions"])
 
     def seen(later):

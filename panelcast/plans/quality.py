@@ -17,7 +17,7 @@ from panelcast.operators.quality import (
     duplicate_count, gap_histogram, key_coverage, null_profile as null_counts,
     series_balance, table_summary as summarize,
 )
-from panelcast.operators.repair import densify
+from panelcast.operators.repair import densify, partitioned_by_series
 from panelcast.plans.common import CURRENT_SALES_SQL, load_current_sales
 from panelcast.sources import read_input
 from panelcast.sources.schemas import DATE_COLUMNS
@@ -145,7 +145,7 @@ def sales_validation(sales: DataFrame, stores: DataFrame) -> DataFrame:
     (store, family, date), then by series all reuse that partitioning, so no further
     exchange of sales rows happens.  Only the distinct store numbers meet the store master.
     """
-    keyed = sales.repartition(*SALES.keys)
+    keyed = partitioned_by_series(sales)
     by_row = keyed.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("n"))
     by_key = by_row.groupBy(*SALES.row_key()).agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),

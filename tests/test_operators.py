@@ -13,7 +13,7 @@ from panelcast.operators.baselines import seasonal_average, seasonal_lag, season
 from panelcast.operators.evaluate import expanding_folds
 from panelcast.operators.preprocess import exact_medians, approx_medians, one_hot, vocabularies
 from panelcast.operators.quality import series_balance
-from panelcast.operators.repair import backward_fill, densify, fill_gaps, forward_fill, latest_rows, merge_latest
+from panelcast.operators.repair import backward_fill, densify, fill_gaps, forward_fill, latest_rows, merge_latest, partitioned_by_series
 from panelcast.operators.windows import add_lags, add_targets
 from panelcast.plans.selection import encode_labels, first_appearance_codes, modes
 from panelcast.spec import PanelSpec
@@ -191,3 +191,11 @@ def test_bracketed_medians_with_ties_and_many_values(spark):
     got = medians(df, feats, exact=True)
     for n, ref in zip("abc", (a, b, c)):
         assert got[n] == pytest.approx(float(np.median(ref)))
+
+
+def test_larger_tables_get_more_partitions_by_series(spark):
+    df = spark.range(1000).select((F.col("id") % 100).alias("k"), F.lit(D(2021, 1, 1)).alias("t"), F.lit(1.0).alias("y"))
+    parts = partitioned_by_series(df, SPEC, rows_a_task=10)
+    assert parts.rdd.getNumPartitions() == 100
+    placed = parts.select("k", F.spark_partition_id().alias("p")).distinct()
+    assert placed.count() == 100  # no series is split
