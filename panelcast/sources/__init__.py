@@ -2,7 +2,8 @@
 
 from panelcast.sources.schemas import INPUT_SCHEMAS
 from panelcast.sources.tables import (
-    read_input, read_inputs, read_table, write_table, SnapshotTable,
+    read_input, read_inputs, read_table, write_table, MonthlySnapshots, SnapshotTable,
 )
 
-__all__ = ["INPUT_SCHEMAS", "read_input", "read_inputs", "read_table", "write_table", "SnapshotTable"]
+__all__ = ["INPUT_SCHEMAS", "read_input", "read_inputs", "read_table", "write_table", "MonthlySnapshots",
+           "SnapshotTable"]

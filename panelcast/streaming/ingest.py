@@ -2,10 +2,10 @@
 
 Deliveries land as Parquet files in a folder.  ``readStream`` picks them up with the
 declared schema; every micro-batch is merged into the current-sales table by
-``foreachBatch``.  The table is a ``SnapshotTable`` whose snapshot number is the batch id
-and which is built from the snapshot before it, so a batch replayed after a restart
-rebuilds the same snapshot: no delivery is lost or applied twice, and progress lives in the
-stream's checkpoint.  Lateness never drops a row: the merge keeps, per (store, family,
+``foreachBatch``.  The table is kept as ``MonthlySnapshots`` whose snapshot number is the batch
+id and which are built from those before, so a batch replayed after a restart rebuilds the
+same snapshot: no delivery is lost or applied twice, and progress lives in the stream's
+checkpoint.  A batch writes only the months it has deliveries for.  Lateness never drops a row: the merge keeps, per (store, family,
 day), the row with the greatest ``loaded_at`` and then ``id``, whatever the arrival order.
 
 Daily totals are kept the same way: a batch recomputes the totals of the dates it touched
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.repair import current_sales, merge_latest
-from panelcast.sources import SnapshotTable
+from panelcast.sources import MonthlySnapshots, SnapshotTable
 from panelcast.sources.schemas import STORE_SALES
 from panelcast.spec import SALES
 
@@ -48,23 +48,20 @@ class CurrentSalesSink:
     totals_path: str | None = None
 
     def __post_init__(self):
-        self.table = SnapshotTable(self.spark, self.table_path)
+        self.table = MonthlySnapshots(self.spark, self.table_path)
         self.totals = SnapshotTable(self.spark, self.totals_path) if self.totals_path else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.table.read(before=batch_id)
         batch = batch.select(*STORE_SALES.fieldNames())
-        if previous is None:
-            merged = current_sales(batch, SALES)
-        else:
-            merged = merge_latest(previous.repartition(*SALES.keys), batch.repartition(*SALES.keys),
-                                  SALES.row_key())
+        months = self.table.months_of(batch)
+        previous = self.table.read(before=batch_id, months=months)
+        merged = current_sales(batch, SALES) if previous is None else merge_latest(previous, batch, SALES.row_key())
         self.table.write(merged, version=batch_id)
         if self.totals is not None:
-            self._update_totals(batch, batch_id)
+            self._update_totals(batch, batch_id, months)
 
-    def _update_totals(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.table.read(before=batch_id + 1)
+    def _update_totals(self, batch: DataFrame, batch_id: int, months: list[str]) -> None:
+        current = self.table.read(before=batch_id + 1, months=months)
         changed = batch.select("date").distinct()
         fresh = daily_totals(current.join(changed, "date", "left_semi"))
         previous = self.totals.read(before=batch_id)
@@ -103,7 +100,7 @@ def run_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: s
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    return SnapshotTable(spark, table_path).read()
+    return MonthlySnapshots(spark, table_path).read()
 
 
 def totals_table(spark: SparkSession, totals_path: str) -> DataFrame | None:

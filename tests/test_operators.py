@@ -16,6 +16,8 @@ from panelcast.operators.quality import series_balance
 from panelcast.operators.repair import backward_fill, densify, fill_gaps, forward_fill, latest_rows, merge_latest, partitioned_by_series
 from panelcast.operators.windows import add_lags, add_targets
 from panelcast.plans.selection import encode_labels, first_appearance_codes, modes
+from panelcast.session import job_folder
+from panelcast.sources import MonthlySnapshots
 from panelcast.spec import PanelSpec
 
 D = dt.date
@@ -199,3 +201,16 @@ def test_larger_tables_get_more_partitions_by_series(spark):
     assert parts.rdd.getNumPartitions() == 100
     placed = parts.select("k", F.spark_partition_id().alias("p")).distinct()
     assert placed.count() == 100  # no series is split
+
+
+def test_monthly_snapshots_write_only_the_months_they_replace(spark):
+    table = MonthlySnapshots(spark, job_folder(spark, "monthly"))
+    rows = lambda *found: spark.createDataFrame(found, "date date, y int")
+    assert table.read() is None
+    table.write(rows((D(2021, 1, 1), 1), (D(2021, 2, 1), 2)))
+    table.write(rows((D(2021, 2, 1), 3)))
+    assert sorted(tuple(r) for r in table.read().collect()) == [(D(2021, 1, 1), 1), (D(2021, 2, 1), 3)]
+    assert sorted(tuple(r) for r in table.read(before=1).collect()) == [(D(2021, 1, 1), 1), (D(2021, 2, 1), 2)]
+    assert [tuple(r) for r in table.read(months=["2021-02", "2021-03"]).collect()] == [(D(2021, 2, 1), 3)]
+    newest = max(path for _, path in table._committed())
+    assert spark.read.parquet(newest).select("y").collect() == [(3,)]
