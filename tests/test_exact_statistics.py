@@ -71,3 +71,13 @@ def test_lag_arrays_hold_each_earlier_value(spark):
                                "store_nbr int, family string, date int, sales double")
     for r in add_lag_arrays(df, {"sales": "lags"}).collect():
         assert r["lags"] == [values[r["date"] - i] if i <= r["date"] else None for i in range(1, 29)]
+
+
+def test_moments_count_missing_values_as_their_fill(spark):
+    """Statistics of filled features come from the stored rows, without a filled copy of them."""
+    from panelcast.operators.preprocess import moments, ranges
+
+    df = spark.createDataFrame([(1.0, None), (None, None), (5.0, 2.0)], "a double, b double")
+    features = [("a", F.col("a")), ("b", F.col("b"))]
+    assert moments(df, features, fill={"a": 3.0})["a"] == (3.0, (8 / 3) ** 0.5)
+    assert ranges(df, features, fill={"a": 9.0, "b": None}) == {"a": (1.0, 9.0), "b": (2.0, 2.0)}
