@@ -81,3 +81,12 @@ def test_moments_count_missing_values_as_their_fill(spark):
     features = [("a", F.col("a")), ("b", F.col("b"))]
     assert moments(df, features, fill={"a": 3.0})["a"] == (3.0, (8 / 3) ** 0.5)
     assert ranges(df, features, fill={"a": 9.0, "b": None}) == {"a": (1.0, 9.0), "b": (2.0, 2.0)}
+
+
+def test_shared_counts_are_one_row_for_each_pair_of_values(spark):
+    from panelcast.operators.information import shared_counts
+
+    rows = [[1.0, 7.0, 0.5], [3.0, 7.0, 1.5], [3.0, None, 1.5], [2.0, 8.0, None], [2.0, 7.0, 0.0]]
+    df = spark.createDataFrame([(r,) for r in rows], "x array<double>").coalesce(1)
+    found = {tuple(r)[:3]: r["n"] for r in shared_counts(df, [[2.0], None, [1.0]]).collect()}
+    assert found == {(0, 0.0, 0.0): 2, (0, 1.0, 1.0): 2, (1, 7.0, 0.0): 2, (1, 7.0, 1.0): 1}
