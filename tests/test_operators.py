@@ -203,6 +203,12 @@ def test_larger_tables_get_more_partitions_by_series(spark):
     assert placed.count() == 100  # no series is split
 
 
+def test_partitions_by_series_are_not_joined_by_their_size(spark):
+    df = spark.range(1000).select((F.col("id") % 100).alias("k"), F.lit(D(2021, 1, 1)).alias("t"), F.lit(1.0).alias("y"))
+    parts = partitioned_by_series(df, SPEC, rows_a_task=500)
+    assert parts.select(F.spark_partition_id()).distinct().count() == 2
+
+
 def test_monthly_snapshots_write_only_the_months_they_replace(spark):
     table = MonthlySnapshots(spark, job_folder(spark, "monthly"))
     rows = lambda *found: spark.createDataFrame(found, "date date, y int")
