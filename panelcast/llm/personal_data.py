@@ -45,7 +45,7 @@ def _valid(spans: Column, kind: str) -> Column:
 
 
 def _features(spans: DataFrame) -> DataFrame:
-    """Numbers that describe a span's format and what precedes it."""
+    """Numbers that describe a span's format and what precedes it, in columns that begin with f_."""
     value, count = F.col("value"), lambda pattern: F.regexp_count("value", F.lit(pattern)).cast("double")
     columns = {
         "length": F.char_length(value).cast("double"), "digits": count("[0-9]"), "letters": count(r"[A-Za-z]"),
@@ -54,8 +54,11 @@ def _features(spans: DataFrame) -> DataFrame:
         "at": value.rlike(r"@|[(\[{](?i:at)[)\]}]"), "plus": value.startswith("+"), "luhn": passes_luhn(digits(value)),
         "cue": F.col("before").rlike(CUES), "after_word": F.col("before").rlike(r"\w\x20?$"), "line_start": F.col("before").rlike(r"(^|\n)$"),
     }
-    spans = spans.withColumns({f"f_{n}": F.coalesce(c.cast("double"), F.lit(0.0)) for n, c in columns.items()})
-    return VectorAssembler(inputCols=[f"f_{n}" for n in columns], outputCol="features").transform(spans)
+    return spans.withColumns({f"f_{n}": F.coalesce(c.cast("double"), F.lit(0.0)) for n, c in columns.items()})
+
+
+def _assembled(spans: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=[c for c in spans.columns if c.startswith("f_")], outputCol="features").transform(spans)
 
 
 def _weakened(value: Column) -> Column:
@@ -64,32 +67,40 @@ def _weakened(value: Column) -> Column:
             .otherwise(F.regexp_replace(value, r"^\+[0-9]+[\x20.-]*", ""))
 
 
-def _added(found: DataFrame, sample_rows: int, false_alarms: float) -> DataFrame | None:
-    """(row, spans) of wider candidates that the trees accept, or None if there is nothing to learn from.
+def _examples(found: DataFrame) -> DataFrame:
+    """Every strict finding and its weakened form (label 1) and every wider candidate (label 0).
 
-    The trees see at most ``sample_rows`` examples of each class.  A quarter of them is held
-    out, and the threshold lets ``false_alarms`` of the held-out negatives pass.
+    Examples with equal features are one row, with their number as ``n``.  A quarter of them is
+    held out, with all copies of an example on the same side.
     """
-    order = F.xxhash64("row", "value")
-    good = found.select("row", F.explode("base").alias("s")).select("row", "s.value", "s.before").orderBy(order).limit(sample_rows)
+    good = found.select(F.explode("base").alias("s")).select("s.value", "s.before")
     good = good.union(good.withColumn("value", _weakened(F.col("value")))).withColumn("label", F.lit(1.0))
-    wide = found.select("row", F.explode("wide").alias("s")).select("row", "s.*")
-    poor = wide.select("row", "value", "before").orderBy(order).limit(sample_rows).withColumn("label", F.lit(0.0))
-    examples = kept(_features(good.union(poor)).select("features", "label", (F.pmod(order, F.lit(4)) == 0).alias("held_out")).coalesce(2), "examples")
-    seen = {(r["label"], r["held_out"]) for r in examples.groupBy("label", "held_out").count().collect()}
-    if len(seen) < 4:
+    poor = found.select(F.explode("wide").alias("s")).select("s.value", "s.before", F.lit(0.0).alias("label"))
+    rows = _features(good.union(poor)).withColumn("held_out", F.pmod(F.xxhash64("value", "before"), F.lit(4)) == 0).drop("value", "before")
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+
+
+def _added(found: DataFrame, false_alarms: float) -> DataFrame | None:
+    """(row, spans) of wider candidates that the trees accept, or None if there is nothing to learn from.
+
+    The trees learn from all examples that are not held out, and the threshold lets
+    ``false_alarms`` of all held-out negatives pass.
+    """
+    examples = kept(_examples(found), "examples")
+    if examples.select("label", "held_out").distinct().count() < 4:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5).fit(examples.where("not held_out"))
-    score = vector_to_array("probability")[1].alias("score")
-    least = model.transform(examples.where("held_out and label = 0")).select(score).agg(F.percentile_approx("score", F.lit(1 - false_alarms), F.lit(10_000))).first()[0]
-    scored = model.transform(_features(wide)).select("row", "start", "end", "value", "before", score).where(F.col("score") > max(least, 0.5))
+    examples = _assembled(examples)
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5, weightCol="n").fit(examples.where("not held_out"))
+    score = F.round(vector_to_array("probability")[1], 6).alias("score")  # so the percentile has few values to hold
+    least = model.transform(examples.where("held_out and label = 0")).select(score, "n").agg(F.percentile("score", F.lit(1 - false_alarms), F.col("n"))).first()[0]
+    wide = _assembled(_features(found.select("row", F.explode("wide").alias("s")).select("row", "s.*")))
+    scored = model.transform(wide).select("row", "start", "end", "value", "before", score).where(F.col("score") > max(least, 0.5))
     n = F.char_length(digits(F.col("value")))
     kind = F.when(F.col("value").rlike(r"[@A-Za-z]"), "email").when(F.col("value").rlike(PATTERNS["ip"]), "ip").when(n >= 16, "card").otherwise("phone")
     return scored.groupBy("row").agg(F.collect_list(F.struct(kind.alias("kind"), "start", "end", "value", "before")).alias("more"))
 
 
-def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_rows: int = 10_000,
-                  false_alarms: float = 0.001) -> DataFrame:
+def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", false_alarms: float = 0.001) -> DataFrame:
     """(doc_id, base, spans) for each row of ``docs``.
 
     Both are array<struct<kind,start,end,value,before>> in code points, ordered by kind and
@@ -101,7 +112,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     base = F.concat(*[_valid(F.col(kind), kind) for kind in KINDS])
     found = found.select("doc_id", base.alias("base"), F.concat(*CANDIDATES).alias("wide"))
     found = kept(found.select("doc_id", "base", apart(F.col("wide"), F.col("base")).alias("wide"), F.monotonically_increasing_id().alias("row")), "personal")
-    more = _added(found, sample_rows, false_alarms)
+    more = _added(found, false_alarms)
     if more is None:
         return found.select("doc_id", "base", F.col("base").alias("spans"))
     rows = found.select("row", "doc_id", "base").join(more, "row", "left")

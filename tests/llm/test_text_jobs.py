@@ -167,6 +167,15 @@ def test_personal_data_spans(spark):
         ("email", "an.na@mail.example.com"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
 
 
+def test_personal_data_learns_from_every_candidate(spark):
+    span = "struct<start: bigint, end: bigint, value: string, before: string>"
+    base = F.transform(F.sequence(F.lit(1), F.lit(12_000)), lambda i: F.struct(F.lit(0).alias("start"), F.lit(9).alias("end"), F.concat(i, F.lit("@x.example.com")).alias("value"), F.lit("").alias("before")))
+    wide = F.transform(F.sequence(F.lit(1), F.lit(15_000)), lambda i: F.struct(F.lit(0).alias("start"), F.lit(9).alias("end"), (i + 5_550_000).cast("string").alias("value"), F.lit("no ").alias("before")))
+    found = spark.range(2).select(F.col("id").alias("row"), base.cast(f"array<{span}>").alias("base"), wide.cast(f"array<{span}>").alias("wide"))
+    counts = personal_data._examples(found).groupBy("label").agg(F.sum("n").alias("n")).collect()
+    assert {r["label"]: r["n"] for r in counts} == {1.0: 2 * 2 * 12_000, 0.0: 2 * 15_000}
+
+
 def test_many_matches_keep_their_positions(spark):
     text = " ".join(f"u{i}@x.example.com" for i in range(500))
     row = personal_data.personal_data(corpus(spark, [(1, text, "a")])).first()
